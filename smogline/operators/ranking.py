@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,37 +20,45 @@ _PART, _ROW, _LOCAL = "_slice", "_slice_row", "_slice_pos"
 
 
 def _numbering(group_cols: Sequence[str]):
+    """Per task: number the rows of its sorted slice within their group.
+
+    Works on Arrow batches and passes every input column through untouched
+    (NaN stays NaN); only the group columns are read.
+    """
     group_cols = list(group_cols)
 
     def number(batches):
+        import pyarrow as pa
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
         last_key, carried, seen = None, 0, 0
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            if group_cols:
-                keys = pdf[group_cols]
-                change = keys.ne(keys.shift(1)).any(axis=1).to_numpy().copy()
-                first = tuple(keys.iloc[0].tolist())
-                change[0] = last_key is None or first != last_key
-                last_key = tuple(keys.iloc[-1].tolist())
-            else:
-                change = np.zeros(n, dtype=bool)
-                change[0] = last_key is None
-                last_key = ()
-            run = np.cumsum(change)
-            pos = pd.Series(np.ones(n, dtype=np.int64)).groupby(run).cumsum().to_numpy()
-            pos = pos + np.where(run == 0, carried, 0)
+            idx = np.arange(n, dtype=np.int64)
+            change = np.zeros(n, dtype=bool)
+            keys = [batch.column(c).to_numpy(zero_copy_only=False) for c in group_cols]
+            for k in keys:
+                change[1:] |= k[1:] != k[:-1]
+            first = tuple(k[0] for k in keys)
+            change[0] = last_key is None or first != last_key
+            last_key = tuple(k[-1] for k in keys)
+            run_start = np.maximum.accumulate(np.where(change, idx, 0))
+            pos = idx - run_start + 1
+            continuing = np.cumsum(change) == 0
+            pos[continuing] += carried
             carried = int(pos[-1])
-            out = pdf.copy()
-            out[_PART] = np.int32(part)
-            out[_ROW] = np.arange(seen, seen + n, dtype=np.int64)
-            out[_LOCAL] = pos
+            extra = [
+                pa.array(np.full(n, part, dtype=np.int32)),
+                pa.array(idx + seen),
+                pa.array(pos),
+            ]
             seen += n
-            yield out
+            yield pa.RecordBatch.from_arrays(
+                batch.columns + extra, names=batch.schema.names + [_PART, _ROW, _LOCAL]
+            )
 
     return number
 
@@ -93,7 +100,7 @@ def number_in_order(
             T.StructField(_LOCAL, T.LongType(), False),
         ]
     )
-    numbered = ordered.mapInPandas(_numbering(group_cols), out_schema).checkpoint(eager=True)
+    numbered = ordered.mapInArrow(_numbering(group_cols), out_schema).checkpoint(eager=True)
 
     key = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0).alias("all"))
     summary = (

@@ -125,3 +125,108 @@ def daily_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys held by more than one Gold row."""
     return serving.duplicate_keys(_gold(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables)
+# stating what the Gold queries return.
+
+# Tested as text: DuckDB folds isnan() to false from Parquet statistics, which leave NaN out.
+_FINITE_VALUE = "CASE WHEN lower(CAST(measurement_value AS VARCHAR)) = 'nan' THEN NULL ELSE measurement_value END"
+_NEWEST_ORDER = (
+    "utc_timestamp DESC NULLS LAST, location_id, sensor_id, measurement_value, "
+    "latitude NULLS LAST, longitude NULLS LAST, ingest_date, last_updated"
+)
+_GOLD_COLUMNS = "location_id, sensor_id, measurement_value, utc_timestamp, latitude, longitude, ingest_date, last_updated"
+
+GOLD_SCAN_SQL = f"SELECT {_GOLD_COLUMNS} FROM gold_readings"
+
+TOTAL_MEASUREMENTS_SQL = "SELECT count(*) AS total_measurements FROM gold_readings"
+
+UNIQUE_SENSORS_SQL = "SELECT count(DISTINCT sensor_id) AS unique_sensors FROM gold_readings"
+
+MEAN_MEASUREMENT_SQL = f"SELECT avg({_FINITE_VALUE}) AS mean_measurement FROM gold_readings"
+
+MAP_POINTS_SQL = """
+SELECT latitude, longitude, measurement_value FROM gold_readings
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+LOOKBACK_FILTER_SQL = f"""
+SELECT {_GOLD_COLUMNS} FROM gold_readings
+WHERE utc_timestamp >= TIMESTAMPTZ '2024-03-20 00:00:00+00' - INTERVAL 7 DAY
+"""
+
+NEWEST_FIRST_SQL = f"""
+SELECT {_GOLD_COLUMNS}, row_number() OVER (ORDER BY {_NEWEST_ORDER}) AS pos FROM gold_readings
+"""
+
+NEWEST_ROWS_SQL = f"SELECT * FROM ({NEWEST_FIRST_SQL}) WHERE pos <= 100"
+
+HISTORY_LIMIT_SQL = f"""
+SELECT * FROM (
+  SELECT {_GOLD_COLUMNS}, row_number() OVER (PARTITION BY location_id ORDER BY {_NEWEST_ORDER}) AS pos
+  FROM gold_readings)
+WHERE pos <= 1000
+"""
+
+STATION_LOOKBACK_HISTORY_SQL = f"""
+SELECT * FROM (
+  SELECT {_GOLD_COLUMNS}, row_number() OVER (PARTITION BY location_id ORDER BY {_NEWEST_ORDER}) AS pos
+  FROM gold_readings
+  WHERE utc_timestamp >= TIMESTAMPTZ '2024-03-20 00:00:00+00' - INTERVAL 7 DAY
+    AND utc_timestamp <= TIMESTAMPTZ '2024-03-20 00:00:00+00')
+WHERE pos <= 1000
+"""
+
+SENSOR_SERIES_SQL = """
+SELECT sensor_id, utc_timestamp, measurement_value,
+       row_number() OVER (PARTITION BY sensor_id ORDER BY utc_timestamp DESC NULLS LAST, measurement_value) AS series_pos
+FROM gold_readings WHERE sensor_id IS NOT NULL
+"""
+
+LATEST_PER_SENSOR_SQL = """
+SELECT location_id, sensor_id, utc_timestamp, measurement_value, latitude, longitude FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY location_id, sensor_id
+    ORDER BY utc_timestamp DESC NULLS LAST, measurement_value NULLS LAST,
+             (latitude IS NULL OR longitude IS NULL), latitude, longitude) AS rn
+  FROM gold_readings WHERE location_id IS NOT NULL AND sensor_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+FORMAT_KPI_SQL = f"""
+SELECT location_id, mean_value,
+       CASE WHEN mean_value IS NOT NULL THEN printf('%.2f', mean_value) || ' µg/m³' END AS label
+FROM (SELECT location_id, avg({_FINITE_VALUE}) AS mean_value
+      FROM gold_readings WHERE location_id IS NOT NULL GROUP BY location_id)
+"""
+
+MEAN_BY_PARAMETER_SQL = f"""
+SELECT parameter, unit, count(*) AS row_count, count(DISTINCT g.sensor_id) AS sensors,
+       avg({_FINITE_VALUE}) AS mean_value
+FROM gold_readings g
+JOIN (SELECT sensor_id, lower(trim(parameter)) AS parameter,
+             CASE WHEN trim(units) IN ('µg/m³', 'μg/m³', 'ug/m3') THEN 'µg/m³' ELSE trim(units) END AS unit
+      FROM site_sensors) s ON g.sensor_id = s.sensor_id
+GROUP BY parameter, unit
+"""
+
+AUDIT_TIMESTAMP_SQL = """
+SELECT last_updated, count(*) AS row_count, count(DISTINCT sensor_id) AS sensors,
+       min(utc_timestamp) AS first_reading, max(utc_timestamp) AS last_reading,
+       (epoch_us(last_updated) - epoch_us(min(utc_timestamp))) / 3600000000.0 AS max_delay_hours
+FROM gold_readings GROUP BY last_updated
+"""
+
+DAILY_PARTITION_COUNTS_SQL = """
+SELECT ingest_date, count(*) AS row_count, count(DISTINCT sensor_id) AS sensors,
+       count(*) FILTER (WHERE NOT coalesce(ingest_date = CAST(timezone('UTC', utc_timestamp) AS DATE), false))
+         AS mismatched
+FROM gold_readings GROUP BY ingest_date
+"""
+
+GOLD_DUPLICATE_KEYS_SQL = """
+SELECT location_id, sensor_id, utc_timestamp, count(*) AS row_count,
+       count(DISTINCT measurement_value) AS distinct_values
+FROM gold_readings GROUP BY location_id, sensor_id, utc_timestamp HAVING count(*) > 1
+"""

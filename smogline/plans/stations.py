@@ -90,3 +90,41 @@ def latest_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         "latitude",
         "longitude",
     )
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables)
+# stating what the station queries return.
+
+HAVERSINE_SQL = (
+    "2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(latitude - (-22.9068)) / 2), 2)"
+    " + cos(radians(-22.9068)) * cos(radians(latitude))"
+    " * pow(sin(radians(longitude - (-43.1729)) / 2), 2))))"
+)
+
+RADIUS_FILTER_SQL = f"""
+SELECT location_id, latitude, longitude, distance_m
+FROM (SELECT location_id, latitude, longitude, {HAVERSINE_SQL} AS distance_m
+      FROM sites WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+WHERE distance_m <= 25000
+"""
+
+STATION_IDS_SQL = "SELECT location_id FROM sites"
+
+STATION_SCAN_SQL = "SELECT location_id, site_name, latitude, longitude FROM sites"
+
+STATION_LIMIT_SQL = f"""
+SELECT location_id, CAST(row_number() OVER (ORDER BY location_id) AS INTEGER) AS pos
+FROM ({RADIUS_FILTER_SQL}) ORDER BY location_id LIMIT 5
+"""
+
+REQUEST_URL_SQL = """
+SELECT location_id,
+       'https://air-api.invalid/v3/locations/' || CAST(location_id AS VARCHAR) || '/latest' AS latest_url,
+       'https://air-api.invalid/v3/locations/' || CAST(location_id AS VARCHAR) || '/measurements' AS history_url
+FROM sites
+"""
+
+STATION_READINGS_SQL = f"""
+SELECT * FROM gold_readings
+WHERE location_id IN (SELECT location_id FROM ({RADIUS_FILTER_SQL}))
+"""
