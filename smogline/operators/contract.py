@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.operators.filtering import keep_where
+from smogline.operators.sizing import spread_for_parsing
 from smogline.functions.jsonvalue import (
     as_array,
     field,
@@ -52,7 +53,7 @@ def unique_responses(responses: DataFrame) -> DataFrame:
 def with_parsed_body(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``doc_kind``, ``results``, ``results_kind`` and
     ``results_items`` (the results array, null unless it is one)."""
-    parsed = responses.withColumn("_body_kind", text_kind(F.col("body")))
+    parsed = spread_for_parsing(responses).withColumn("_body_kind", text_kind(F.col("body")))
     parsed = parsed.withColumn("doc", parse_json(F.col("body"), F.col("_body_kind")))
     parsed = parsed.withColumn("doc_kind", F.when(F.col("doc").isNotNull(), F.col("_body_kind")))
     parsed = parsed.withColumn(

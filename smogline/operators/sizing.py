@@ -18,3 +18,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster runs tasks at once.
+
+    Parsing JSON text costs far more CPU than reading it, and a small or
+    unsplittable file scans as one partition: such input is redistributed
+    (round robin) before parsing. Input that already has enough partitions,
+    and streaming input, is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
