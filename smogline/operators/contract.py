@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogline.operators.filtering import keep_where
+from smogline.operators.filtering import explode_positions, keep_where
 from smogline.operators.sizing import spread_for_parsing
 from smogline.functions.jsonvalue import (
     as_array,
@@ -76,9 +76,7 @@ def response_items(responses: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = keep or ["response_id"]
     parsed = with_parsed_body(responses)
-    return parsed.select(
-        *keep, F.posexplode("results_items").alias("item_pos", "item")
-    ).withColumn("item_pos", F.col("item_pos").cast("int"))
+    return explode_positions(parsed, F.col("results_items"), keep, "item_pos", "item")
 
 
 def coerce_items(items: DataFrame) -> DataFrame:
@@ -203,7 +201,7 @@ def rejected_records(responses: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
     items = (
         keep_where(
-            coerce_items(ok.select("response_id", F.posexplode("results_items").alias("item_pos", "item"))),
+            coerce_items(explode_positions(ok, F.col("results_items"), ["response_id"], "item_pos", "item")),
             ~F.col("accepted"),
         ).select("response_id", F.col("item_pos").cast("int"), "reason")
     )

@@ -17,4 +17,18 @@ from pyspark.sql import functions as F
 def keep_where(df: DataFrame, cond: Column) -> DataFrame:
     """The rows of ``df`` for which ``cond`` is true (null counts as false)."""
     marker = "_keep_where"
-    return df.withColumn(marker, F.explode(F.when(cond, F.array(F.lit(True))))).drop(marker)
+    # An outer generator, so that no size() filter is inferred and pushed
+    # below it; the filter then reads the generator's own output.
+    marked = df.withColumn(marker, F.explode_outer(F.when(cond, F.array(F.lit(True)))))
+    return marked.where(F.col(marker).isNotNull()).drop(marker)
+
+
+def explode_positions(df: DataFrame, array: Column, keep: list, pos: str = "pos", value: str = "value") -> DataFrame:
+    """One row per element of ``array`` with its 0-based position, plus the ``keep`` columns.
+
+    Rows whose array is null or empty give no row. Written with an outer
+    generator and a filter on its output, so that an expensive ``array``
+    expression is computed once rather than again in an inferred filter.
+    """
+    exploded = df.select(*keep, F.posexplode_outer(array).alias(pos, value))
+    return exploded.where(F.col(pos).isNotNull()).withColumn(pos, F.col(pos).cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from smogline.functions.jsonvalue import as_array, field, json_kind, parse_json, strict_string, text_kind
 from smogline.functions.jsonvalue import typed_double, typed_long
 from smogline.functions.timeparse import parse_instant, utc_date_text
-from smogline.operators.filtering import keep_where
+from smogline.operators.filtering import explode_positions, keep_where
 from smogline.operators.sizing import spread_for_parsing
 
 _LINE_BREAK = r"\r\n|\n|\r"
@@ -55,16 +55,12 @@ def bronze_records(files: DataFrame) -> DataFrame:
     numbers, non-finite included) and utc_timestamp (a JSON string,
     unchanged). A missing member, or one of another type, is null.
     """
-    exploded = with_file_records(files).select(
-        "file_name",
-        "landed_at",
-        F.posexplode("records").alias("record_pos", "rec"),
-    )
+    exploded = explode_positions(with_file_records(files), F.col("records"), ["file_name", "landed_at"], "record_pos", "rec")
     rec = F.col("rec")
     return exploded.select(
         "file_name",
         "landed_at",
-        F.col("record_pos").cast("int").alias("record_pos"),
+        "record_pos",
         typed_long(field(rec, "$.location_id")).alias("location_id"),
         typed_long(field(rec, "$.sensor_id")).alias("sensor_id"),
         typed_double(field(rec, "$.measurement_value")).alias("measurement_value"),
