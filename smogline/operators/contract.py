@@ -188,7 +188,9 @@ def rejected_records(responses: DataFrame) -> DataFrame:
 
     Body-level rejects have a null ``item_pos``: ``body_not_json`` or
     ``results_not_array`` (also for a body that is not an object). A body
-    without ``results`` is simply empty.
+    without ``results`` is simply empty. Bodies are parsed once: an outer
+    explode keeps one row for a body without items, which carries the
+    body-level reason.
     """
     ok = with_parsed_body(unique_responses(responses).where(F.col("status") == 200))
     body_reason = (
@@ -196,16 +198,17 @@ def rejected_records(responses: DataFrame) -> DataFrame:
         .when(F.col("doc_kind") != "object", "results_not_array")
         .when(F.col("results").isNotNull() & (F.col("results_kind") != "array"), "results_not_array")
     )
-    bodies = ok.select(
-        "response_id", F.lit(None).cast("int").alias("item_pos"), body_reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
-    items = (
-        keep_where(
-            coerce_items(explode_positions(ok, F.col("results_items"), ["response_id"], "item_pos", "item")),
-            ~F.col("accepted"),
-        ).select("response_id", F.col("item_pos").cast("int"), "reason")
+    rows = ok.select(
+        "response_id",
+        body_reason.alias("body_reason"),
+        F.posexplode_outer("results_items").alias("item_pos", "item"),
+    )
+    checked = coerce_items(rows)
+    reason = F.coalesce(F.col("body_reason"), F.when(F.col("item_pos").isNotNull(), F.col("reason")))
+    flagged = checked.withColumn("reason", reason)
+    return keep_where(flagged, F.col("reason").isNotNull()).select(
+        "response_id", F.col("item_pos").cast("int").alias("item_pos"), "reason"
     )
-    return bodies.unionByName(items)
 
 
 def item_kind(item: Column) -> Column:

@@ -152,8 +152,10 @@ def full_refresh(
     under ``quarantine_root``.
     """
     configure(spark)
-    accepted = accepted_records(responses, ["response_id", "requested_at"]).withColumn(
-        "timestamp_casted", parse_instant(F.col("utc_timestamp"))
+    accepted = (
+        accepted_records(responses, ["response_id", "requested_at"])
+        .withColumn("timestamp_casted", parse_instant(F.col("utc_timestamp")))
+        .checkpoint(eager=True)
     )
     rejected_records(responses).write.mode("overwrite").parquet(f"{quarantine_root}/items")
     batch = write_batch(accepted.select(*BRONZE_COLUMNS), bronze_root, label)

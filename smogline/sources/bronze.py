@@ -8,6 +8,7 @@ values written as the bare tokens ``NaN``, ``Infinity`` and ``-Infinity``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,14 @@ def write_batch(records: DataFrame, bronze_root: str, label: str) -> str | None:
     Writes nothing and returns None when there is no record. Raises, writing
     nothing, when a batch with this label already exists.
     """
-    if records.isEmpty():
-        return None
-    target = batch_dir(bronze_root, label)
-    record_lines(records).write.mode("errorifexists").text(target)
+    kept = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if kept.isEmpty():
+            return None
+        target = batch_dir(bronze_root, label)
+        record_lines(kept).write.mode("errorifexists").text(target)
+    finally:
+        kept.unpersist()
     return target
 
 
