@@ -92,7 +92,7 @@ def unmatched(
         gold_keys = gold_keys.where(
             (F.col(instant_col) >= instant_literal(low)) & (F.col(instant_col) < instant_literal(high))
         )
-    return source.join(gold_keys, ["location_id", "sensor_id", instant_col], "left_anti")
+    return source.join(gold_keys, ["location_id", "sensor_id", instant_col], "left_anti").select(*source.columns)
 
 
 def to_gold(rows: DataFrame, as_of, instant_col: str = "timestamp_casted", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -46,4 +46,4 @@ def lowest_ids(stations: DataFrame, n: int = STATIONS_PER_RUN) -> DataFrame:
 def readings_of(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Readings whose location_id is among ``stations`` (a semi join: no reading repeats)."""
     ids = broadcast_if_small(stations.select("location_id"))
-    return readings.join(ids, "location_id", "left_semi")
+    return readings.join(ids, "location_id", "left_semi").select(*readings.columns)
