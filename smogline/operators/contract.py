@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.operators.filtering import explode_positions, keep_where
-from smogline.operators.sizing import spread_for_parsing
 from smogline.functions.jsonvalue import (
     as_array,
     field,
@@ -50,10 +49,25 @@ def unique_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def _ok_responses(responses: DataFrame) -> DataFrame:
+    """Status-200 responses. A stream drops stored copies here (its state holds
+    response ids); a batch parses every row and drops copies from the much
+    smaller per-item rows instead, so raw bodies are never shuffled."""
+    ok = responses.where(F.col("status") == 200)
+    return unique_responses(ok) if responses.isStreaming else ok
+
+
+def once_per_item(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Rows of a batch with the copies of a stored-twice response removed."""
+    if rows.isStreaming:
+        return rows
+    return rows.dropDuplicates(key or ["response_id", "item_pos"])
+
+
 def with_parsed_body(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``doc_kind``, ``results``, ``results_kind`` and
     ``results_items`` (the results array, null unless it is one)."""
-    parsed = spread_for_parsing(responses).withColumn("_body_kind", text_kind(F.col("body")))
+    parsed = responses.withColumn("_body_kind", text_kind(F.col("body")))
     parsed = parsed.withColumn("doc", parse_json(F.col("body"), F.col("_body_kind")))
     parsed = parsed.withColumn("doc_kind", F.when(F.col("doc").isNotNull(), F.col("_body_kind")))
     parsed = parsed.withColumn(
@@ -157,9 +171,9 @@ def coerce_items(items: DataFrame) -> DataFrame:
 
 
 def ok_items(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Coerced items of the distinct status-200 responses."""
-    ok = unique_responses(responses).where(F.col("status") == 200)
-    return coerce_items(response_items(ok, keep))
+    """Coerced items of the status-200 responses (a stored copy's items repeat;
+    see :func:`once_per_item`)."""
+    return coerce_items(response_items(_ok_responses(responses), keep))
 
 
 def accepted_records(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -171,7 +185,7 @@ def accepted_records(responses: DataFrame, keep: list[str] | None = None) -> Dat
     """
     keep = keep or ["response_id"]
     items = keep_where(ok_items(responses, keep), F.col("accepted"))
-    return items.select(
+    flat = items.select(
         *keep,
         "item_pos",
         "location_id",
@@ -181,6 +195,7 @@ def accepted_records(responses: DataFrame, keep: list[str] | None = None) -> Dat
         "latitude",
         "longitude",
     )
+    return once_per_item(flat)
 
 
 def rejected_records(responses: DataFrame) -> DataFrame:
@@ -192,7 +207,7 @@ def rejected_records(responses: DataFrame) -> DataFrame:
     explode keeps one row for a body without items, which carries the
     body-level reason.
     """
-    ok = with_parsed_body(unique_responses(responses).where(F.col("status") == 200))
+    ok = with_parsed_body(_ok_responses(responses))
     body_reason = (
         F.when(F.col("doc").isNull(), "body_not_json")
         .when(F.col("doc_kind") != "object", "results_not_array")
@@ -206,9 +221,10 @@ def rejected_records(responses: DataFrame) -> DataFrame:
     checked = coerce_items(rows)
     reason = F.coalesce(F.col("body_reason"), F.when(F.col("item_pos").isNotNull(), F.col("reason")))
     flagged = checked.withColumn("reason", reason)
-    return keep_where(flagged, F.col("reason").isNotNull()).select(
+    rejects = keep_where(flagged, F.col("reason").isNotNull()).select(
         "response_id", F.col("item_pos").cast("int").alias("item_pos"), "reason"
     )
+    return once_per_item(rejects, ["response_id", "item_pos", "reason"])
 
 
 def item_kind(item: Column) -> Column:

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 
 def keep_where(df: DataFrame, cond: Column) -> DataFrame:
-    """The rows of ``df`` for which ``cond`` is true (null counts as false)."""
-    marker = "_keep_where"
-    # An outer generator, so that no size() filter is inferred and pushed
-    # below it; the filter then reads the generator's own output.
-    marked = df.withColumn(marker, F.explode_outer(F.when(cond, F.array(F.lit(True)))))
-    return marked.where(F.col(marker).isNotNull()).drop(marker)
+    """The rows of ``df`` for which ``cond`` is true (null counts as false).
+
+    The kept rows come out of the generator itself, so later filters on
+    them (including ``IS NOT NULL`` filters the optimizer infers for joins)
+    stay above it instead of re-running the computation below. The
+    generator is an outer one, so no ``size()`` filter is inferred either.
+    """
+    packed = F.when(cond, F.array(F.struct(*[F.col(c) for c in df.columns])))
+    kept = df.select(F.explode_outer(packed).alias("_kept"))
+    return kept.where(F.col("_kept").isNotNull()).select("_kept.*")
 
 
 def explode_positions(df: DataFrame, array: Column, keep: list, pos: str = "pos", value: str = "value") -> DataFrame:

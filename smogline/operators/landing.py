@@ -15,7 +15,6 @@ from smogline.functions.jsonvalue import as_array, field, json_kind, parse_json,
 from smogline.functions.jsonvalue import typed_double, typed_long
 from smogline.functions.timeparse import parse_instant, utc_date_text
 from smogline.operators.filtering import explode_positions, keep_where
-from smogline.operators.sizing import spread_for_parsing
 
 _LINE_BREAK = r"\r\n|\n|\r"
 
@@ -28,7 +27,6 @@ def with_file_records(files: DataFrame) -> DataFrame:
     """
     if "records" in files.columns:
         return files
-    files = spread_for_parsing(files)
     whole = parse_json(F.col("content"))
     as_list = F.when(text_kind(F.col("content")) == "array", as_array(whole))
     list_ok = as_list.isNotNull() & F.forall(as_list, lambda r: json_kind(r) == "object")

@@ -23,10 +23,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 def spread_for_parsing(df: DataFrame) -> DataFrame:
     """``df`` over at least as many partitions as the cluster runs tasks at once.
 
-    Parsing JSON text costs far more CPU than reading it, and a small or
-    unsplittable file scans as one partition: such input is redistributed
-    (round robin) before parsing. Input that already has enough partitions,
-    and streaming input, is left as it is.
+    Meant for a plain scan of raw JSON text: parsing costs far more CPU than
+    reading, and a small or unsplittable file scans as one partition, so
+    such input is redistributed (round robin) before parsing. Input that
+    already has enough partitions, and streaming input, is left as it is.
+    Asking a plain scan for its partition count runs no job.
     """
     if df.isStreaming:
         return df

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from smogline.functions.text import BATCH_LABEL_FORMAT
 from smogline.functions.timeparse import instant_literal
 from smogline.operators import serving
-from smogline.operators.contract import accepted_records, unique_responses
+from smogline.operators.contract import accepted_records
 from smogline.operators.landing import bronze_records, corrupt_files, silver_rows, unreadable_timestamps, with_file_records
 from smogline.operators.merge import first_per_key
 from smogline.operators.sizing import broadcast_if_small
@@ -71,7 +71,8 @@ def select_responses(
     requested at or before ``as_of``; the ``limit`` lowest ids. Each gets
     its newest such response (ties: greatest response_id).
     """
-    latest = unique_responses(responses).where(
+    # Stored copies of a response are identical, so whichever copy is picked is the same.
+    latest = responses.where(
         (F.col("endpoint") == "latest") & (F.col("requested_at") <= instant_literal(as_of))
     )
     near = within_radius(sites, centre, radius_m)

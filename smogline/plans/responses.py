@@ -10,8 +10,8 @@ from smogline.operators.contract import (
     accepted_records,
     ok_items,
     rejected_records,
+    once_per_item,
     response_items,
-    unique_responses,
     with_parsed_body,
 )
 from smogline.operators.filtering import keep_where
@@ -36,14 +36,14 @@ def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of each distinct response's ``results`` array, with its JSON kind."""
-    items = response_items(unique_responses(table(spark, data_dir, "api_responses")))
-    return items.select("response_id", "item_pos", json_kind(F.col("item")).alias("item_kind"))
+    items = response_items(table(spark, data_dir, "api_responses"))
+    return once_per_item(items.select("response_id", "item_pos", json_kind(F.col("item")).alias("item_kind")))
 
 
 def contract_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of a successful response, each field converted by the lax rules, with ``accepted``."""
     items = ok_items(table(spark, data_dir, "api_responses"))
-    return items.select(
+    return once_per_item(items.select(
         "response_id",
         "item_pos",
         "location_id",
@@ -54,7 +54,7 @@ def contract_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
         "latitude",
         "longitude",
         "accepted",
-    )
+    ))
 
 
 def contract_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +70,14 @@ def flatten_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def optional_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted item: whether it carries a position, and the position when it does."""
     items = keep_where(ok_items(table(spark, data_dir, "api_responses")), F.col("accepted"))
-    return items.select(
-        "response_id",
-        "item_pos",
-        "has_coordinates",
-        F.when(F.col("has_coordinates"), F.col("latitude")).alias("latitude"),
-        F.when(F.col("has_coordinates"), F.col("longitude")).alias("longitude"),
+    return once_per_item(
+        items.select(
+            "response_id",
+            "item_pos",
+            "has_coordinates",
+            F.when(F.col("has_coordinates"), F.col("latitude")).alias("latitude"),
+            F.when(F.col("has_coordinates"), F.col("longitude")).alias("longitude"),
+        )
     )
 
 
@@ -93,20 +95,25 @@ def json_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: responses, successes, client and server errors, timeouts, last success and
     successful responses whose body cannot be used."""
-    parsed = with_parsed_body(unique_responses(table(spark, data_dir, "api_responses")))
+    parsed = with_parsed_body(table(spark, data_dir, "api_responses"))
     status = F.col("status")
     ok = status == 200
     unusable = ok & (
         F.col("doc").isNull() | (F.col("doc_kind") != "object") | F.coalesce(F.col("results_kind") != "array", F.lit(True))
     )
-    return parsed.groupBy("location_id").agg(
+    outcomes = once_per_item(
+        parsed.select("response_id", "location_id", "status", "requested_at", unusable.alias("unusable")),
+        ["response_id"],
+    )
+    ok = F.col("status") == 200
+    return outcomes.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(ok).alias("ok"),
         F.count_if(status.between(400, 499)).alias("client_errors"),
         F.count_if(status.between(500, 599)).alias("server_errors"),
         F.count_if(status.isNull()).alias("timeouts"),
         F.max(F.when(ok, F.col("requested_at"))).alias("last_ok_at"),
-        F.count_if(unusable).alias("unusable_ok"),
+        F.count_if(F.col("unusable")).alias("unusable_ok"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogline.operators.sizing import spread_for_parsing
 from smogline.schema import BRONZE_COLUMNS, LANDING_SCHEMA
 
 _QUOTED_NON_FINITE = r'"(measurement_value|latitude|longitude)":"(NaN|Infinity|-Infinity)"'
@@ -67,7 +68,7 @@ def read_landing(spark: SparkSession, bronze_root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], LANDING_SCHEMA)
         raise
-    return files.select(
+    return spread_for_parsing(files).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"),
