@@ -10,7 +10,7 @@ from smogline.functions.jsonvalue import (
     strict_string,
 )
 from smogline.functions.text import batch_label_of, kpi_label, request_path
-from smogline.functions.timeparse import parse_instant, utc_date, utc_date_text
+from smogline.functions.timeparse import lookback_cutoff, parse_instant, utc_date, utc_date_text
 
 __all__ = [
     "batch_label_of",
@@ -20,6 +20,7 @@ __all__ = [
     "kpi_label",
     "lax_double",
     "lax_long",
+    "lookback_cutoff",
     "parse_instant",
     "parse_json",
     "request_path",

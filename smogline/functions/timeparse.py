@@ -52,3 +52,21 @@ def instant_literal(value) -> Column:
     if hasattr(value, "isoformat"):
         value = value.isoformat()
     return F.lit(str(value)).cast("timestamp")
+
+
+def lookback_cutoff(as_of, days: int = 7) -> Column:
+    """``as_of`` minus ``days`` as ISO-8601 UTC text (``yyyy-MM-ddTHH:mm:ss.SSSSSSZ``),
+    the lower bound of a history request; independent of the session time zone."""
+    start = instant_literal(as_of) - F.make_dt_interval(F.lit(days))
+    micros = F.unix_micros(start)
+    days_since_epoch = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    of_day = micros - days_since_epoch * F.lit(_MICROS_PER_DAY)
+    clock = F.format_string(
+        "%02d:%02d:%02d.%06d",
+        (of_day / 3_600_000_000).cast("int"),
+        (of_day / 60_000_000 % 60).cast("int"),
+        (of_day / 1_000_000 % 60).cast("int"),
+        (of_day % 1_000_000).cast("int"),
+    )
+    day = F.date_from_unix_date(days_since_epoch.cast("int"))
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T"), clock, F.lit("Z"))
