@@ -9,6 +9,7 @@ matches.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -73,25 +74,69 @@ def first_landed(silver: DataFrame) -> DataFrame:
     return first_per_key(with_key(silver), SILVER_KEY, landing_order())
 
 
+#: A Gold row is filed under the UTC date of its reading or a station's local
+#: date, and a local calendar date is never more than one day from the UTC one.
+LOCAL_DATE_MARGIN_DAYS = 1
+
+
+def _day_ranges(days: Sequence[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """Sorted days merged into [first, end) runs of consecutive days."""
+    runs: list[tuple[dt.date, dt.date]] = []
+    for day in sorted(set(days)):
+        if runs and runs[-1][1] == day:
+            runs[-1] = (runs[-1][0], day + dt.timedelta(days=1))
+        else:
+            runs.append((day, day + dt.timedelta(days=1)))
+    return runs
+
+
+def gold_rows_for_days(gold: DataFrame, days: Sequence[dt.date], margin_days: int = LOCAL_DATE_MARGIN_DAYS) -> DataFrame:
+    """Gold rows whose reading falls on one of ``days`` (UTC).
+
+    Only partitions within ``margin_days`` of those days are listed and read
+    (a partition filter), and within them only rows whose instant lies on one
+    of the days (a filter on the key column, checked against row-group
+    statistics). Exact as long as no row is filed more than ``margin_days``
+    away from its UTC date.
+    """
+    runs = _day_ranges(days)
+    if not runs:
+        return gold.limit(0)
+    partitions = sorted(
+        {d + dt.timedelta(days=k) for first, end in runs for d in _dates(first, end) for k in range(-margin_days, margin_days + 1)}
+    )
+    on_days = F.lit(False)
+    for first, end in runs:
+        on_days = on_days | (
+            (F.col("utc_timestamp") >= instant_literal(f"{first.isoformat()}T00:00:00Z"))
+            & (F.col("utc_timestamp") < instant_literal(f"{end.isoformat()}T00:00:00Z"))
+        )
+    return gold.where(F.col("ingest_date").isin(partitions)).where(on_days)
+
+
+def _dates(first: dt.date, end: dt.date):
+    day = first
+    while day < end:
+        yield day
+        day += dt.timedelta(days=1)
+
+
 def unmatched(
     source: DataFrame,
     gold: DataFrame,
     instant_col: str = "timestamp_casted",
-    instant_range: tuple | None = None,
+    days: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Source rows whose (location_id, sensor_id, instant) no Gold row has.
 
-    Only Gold's three key columns are read. ``instant_range`` (inclusive
-    low, exclusive high), when the caller knows it, bounds the Gold rows
-    compared; it is pushed into the Gold scan as a filter on its key, so it
-    is valid whatever date partition a row sits in.
+    Only Gold's three key columns are read. ``days``, when the caller knows
+    the UTC dates of the source's instants, restricts the Gold rows compared
+    to those days (see :func:`gold_rows_for_days`); without it all of Gold
+    is compared.
     """
+    if days is not None:
+        gold = gold_rows_for_days(gold, days)
     gold_keys = gold.select("location_id", "sensor_id", F.col("utc_timestamp").alias(instant_col))
-    if instant_range is not None:
-        low, high = instant_range
-        gold_keys = gold_keys.where(
-            (F.col(instant_col) >= instant_literal(low)) & (F.col(instant_col) < instant_literal(high))
-        )
     return source.join(gold_keys, ["location_id", "sensor_id", instant_col], "left_anti").select(*source.columns)
 
 
@@ -113,7 +158,7 @@ def to_gold(rows: DataFrame, as_of, instant_col: str = "timestamp_casted", keep:
     )
 
 
-def insertable(silver: DataFrame, gold: DataFrame, as_of, dedupe: bool = True, instant_range=None) -> DataFrame:
+def insertable(silver: DataFrame, gold: DataFrame, as_of, dedupe: bool = True, days=None) -> DataFrame:
     """The Gold rows an insert-only merge of ``silver`` adds.
 
     With ``dedupe`` (the default) one row per new key, from the
@@ -122,4 +167,4 @@ def insertable(silver: DataFrame, gold: DataFrame, as_of, dedupe: bool = True, i
     included, as a plain ``MERGE ... WHEN NOT MATCHED THEN INSERT`` does.
     """
     source = first_landed(silver) if dedupe else silver
-    return to_gold(unmatched(source, gold, instant_range=instant_range), as_of)
+    return to_gold(unmatched(source, gold, days=days), as_of)

@@ -56,7 +56,7 @@ def merge_silver(
     gold_path: str,
     as_of=DEFAULT_AS_OF,
     dedupe: bool = True,
-    instant_range: tuple | None = None,
+    days: list | None = None,
 ) -> MergeResult:
     """Insert-only merge of Silver rows into Gold at ``gold_path`` (created when missing).
 
@@ -64,12 +64,14 @@ def merge_silver(
     file, and rows with a null key part are set aside (returned in
     ``set_aside``). Without it every unmatched row is inserted, as a plain
     ``MERGE ... WHEN NOT MATCHED THEN INSERT`` does: a key landed twice is
-    inserted twice and null keys are inserted on every run.
+    inserted twice and null keys are inserted on every run. ``days`` (the
+    UTC dates of the source's readings, when known) limits the Gold read to
+    the partitions that can hold those readings.
     """
     configure(spark)
     create_gold(spark, gold_path)
     gold = read_gold(spark, gold_path)
-    result = _append_pinned(insertable(silver, gold, as_of, dedupe, instant_range), gold_path)
+    result = _append_pinned(insertable(silver, gold, as_of, dedupe, days), gold_path)
     if dedupe:
         result.set_aside = without_key(silver)
     return result
@@ -92,14 +94,15 @@ def backfill(
     """Reload the event dates ``first_date``..``last_date`` (inclusive) into Gold, idempotently.
 
     Only Silver rows of those UTC dates are considered. They are matched
-    against all of Gold whatever the partition a row sits in; the Gold scan
-    reads only rows whose instant lies in the range, which is exact because
-    the key contains the instant.
+    against every Gold row that can hold a reading of those dates: rows
+    filed under a station's local date sit at most one day away, so the
+    partitions from a day before to a day after the range are read, and
+    within them only rows whose instant lies in the range.
     """
     in_range = silver.where(F.col("ingest_date").between(first_date, last_date))
-    end = dt.date.fromisoformat(last_date) + dt.timedelta(days=1)
-    bounds = (f"{first_date}T00:00:00Z", f"{end.isoformat()}T00:00:00Z")
-    return merge_silver(spark, in_range, gold_path, as_of, dedupe=True, instant_range=bounds)
+    first, last = dt.date.fromisoformat(first_date), dt.date.fromisoformat(last_date)
+    days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    return merge_silver(spark, in_range, gold_path, as_of, dedupe=True, days=days)
 
 
 def replay_in_order(spark: SparkSession, landing: DataFrame, gold_path: str) -> MergeResult:

@@ -23,9 +23,6 @@ from smogline.session import configure
 from smogline.sources.gold import create_gold
 from smogline.streaming.sources import landed_files
 
-_MICROSECOND = dt.timedelta(microseconds=1)
-
-
 def merge_batch_into_gold(
     spark: SparkSession, files: DataFrame, batch_id: int, gold_path: str, quarantine_dir: str, as_of=None
 ) -> int:
@@ -35,12 +32,12 @@ def merge_batch_into_gold(
         corrupt_files(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/files/batch={batch_id}")
         unreadable_timestamps(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/timestamps/batch={batch_id}")
         rows = silver_rows(parsed)
-        low, high = rows.agg(F.min("timestamp_casted"), F.max("timestamp_casted")).first()
-        if low is None:
+        # one small row per reading date in the batch
+        days = [r[0] for r in rows.select(F.to_date("ingest_date")).distinct().collect()]
+        if not days:
             return 0
         stamp = as_of or dt.datetime.now(dt.timezone.utc)
-        bounds = (low.replace(tzinfo=dt.timezone.utc), (high + _MICROSECOND).replace(tzinfo=dt.timezone.utc))
-        return merge_silver(spark, rows, gold_path, stamp, dedupe=True, instant_range=bounds).count
+        return merge_silver(spark, rows, gold_path, stamp, dedupe=True, days=days).count
     finally:
         parsed.unpersist()
 

@@ -99,3 +99,30 @@ def test_backfill_only_touches_range(spark):
     assert [r["ingest_date"] for r in result.inserted.collect()] == [dt.date(2024, 2, 1)]
     again = gold_jobs.backfill(spark, silver_rows(landing), gold, "2024-02-01", "2024-02-02", AS_OF)
     assert again.count == 0
+
+
+def test_backfill_sees_rows_filed_under_a_local_date(spark, capsys):
+    gold = scratch_path(spark, "gold-local-date")
+    # Reading at 01:00 UTC on Feb 2, filed under the local date Feb 1 (UTC-3).
+    row = (1, 1, 5.0, dt.datetime(2024, 2, 2, 1, tzinfo=UTC), None, None, dt.date(2024, 2, 1), dt.datetime(2024, 2, 3, tzinfo=UTC))
+    write_gold(spark.createDataFrame([row], GOLD_SCHEMA), gold)
+    landing = _landing(spark, [[(1, 1, "7.0", "2024-02-02T01:00:00Z"), (1, 1, "8.0", "2024-02-02T02:00:00Z")]])
+    result = gold_jobs.backfill(spark, silver_rows(landing), gold, "2024-02-02", "2024-02-02", AS_OF)
+    assert [r["measurement_value"] for r in result.inserted.collect()] == [8.0]
+
+
+def test_day_pruned_gold_read_lists_only_nearby_partitions(spark, capsys):
+    from smogline.operators.merge import gold_rows_for_days
+
+    gold = scratch_path(spark, "gold-pruned")
+    rows = [
+        (1, 1, 1.0, dt.datetime(2024, 2, d, 12, tzinfo=UTC), None, None, dt.date(2024, 2, d), dt.datetime(2024, 3, 1, tzinfo=UTC))
+        for d in range(1, 20)
+    ]
+    write_gold(spark.createDataFrame(rows, GOLD_SCHEMA), gold)
+    picked = gold_rows_for_days(read_gold(spark, gold), [dt.date(2024, 2, 10)])
+    picked.explain(mode="formatted")
+    text = capsys.readouterr().out
+    assert "IN (2024-02-09,2024-02-10,2024-02-11)" in text
+    assert "GreaterThanOrEqual(utc_timestamp,2024-02-10" in text
+    assert [r["ingest_date"] for r in picked.collect()] == [dt.date(2024, 2, 10)]
