@@ -1,81 +1,33 @@
 """Positions of rows in a total order, without sending a whole group to one task.
 
-``row_number()`` over a window needs every row of a group in one task. A
-station or sensor can hold a large share of all rows, so positions are
-computed instead from a range-partitioned sort: each task numbers its own
-sorted slice, the slices' boundary counts (one small row per task) give
-each slice's offset, and a broadcast of those offsets finishes the job.
+``row_number()`` over a window needs every row of a group in one task, and a
+station or sensor can hold a large share of all rows. Positions are computed
+instead from a range-partitioned sort, which splits even a hot group over
+many slices:
+
+1. sort; each row gets its slice and its index within the slice
+   (``monotonically_increasing_id`` counts rows in slice order);
+2. one small row per (slice, group) holds the group's first index and row
+   count in that slice -- at most #groups + #slices rows;
+3. a window over those small rows, per group in slice order, gives the
+   rows the group has in earlier slices;
+4. position = index - first index in the slice + 1 + earlier rows.
+
+The sorted slices are checkpointed to the shared checkpoint folder once, so
+every step sees the same slices, also after a lost executor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_PART, _ROW, _LOCAL = "_slice", "_slice_row", "_slice_pos"
+from smogline.operators.sizing import broadcast_if_small
 
-
-def _numbering(group_cols: Sequence[str]):
-    """Per task: number the rows of its sorted slice within their group.
-
-    Works on Arrow batches and passes every input column through untouched
-    (NaN stays NaN); only the group columns are read.
-    """
-    group_cols = list(group_cols)
-
-    def number(batches):
-        import pyarrow as pa
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        last_key, carried, seen = None, 0, 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            idx = np.arange(n, dtype=np.int64)
-            change = np.zeros(n, dtype=bool)
-            keys = [batch.column(c).to_numpy(zero_copy_only=False) for c in group_cols]
-            for k in keys:
-                change[1:] |= k[1:] != k[:-1]
-            first = tuple(k[0] for k in keys)
-            change[0] = last_key is None or first != last_key
-            last_key = tuple(k[-1] for k in keys)
-            run_start = np.maximum.accumulate(np.where(change, idx, 0))
-            pos = idx - run_start + 1
-            continuing = np.cumsum(change) == 0
-            pos[continuing] += carried
-            carried = int(pos[-1])
-            extra = [
-                pa.array(np.full(n, part, dtype=np.int32)),
-                pa.array(idx + seen),
-                pa.array(pos),
-            ]
-            seen += n
-            yield pa.RecordBatch.from_arrays(
-                batch.columns + extra, names=batch.schema.names + [_PART, _ROW, _LOCAL]
-            )
-
-    return number
-
-
-def _slice_offsets(summary: list, grouped: bool) -> list[tuple[int, int]]:
-    """Offset of each slice's first group: rows of that group in earlier slices."""
-    offsets = []
-    prev = None
-    for row in sorted(summary, key=lambda r: r["part"]):
-        first, last = row["first_key"], row["last_key"]
-        offset = 0
-        if prev is not None and (not grouped or prev["last_key"] == first):
-            offset = prev["last_count"] + (prev["offset"] if (not grouped or prev["first_key"] == first) else 0)
-        row = dict(row, offset=offset)
-        offsets.append((row["part"], offset))
-        prev = row
-    return offsets
+_SLICE, _INDEX = "_slice", "_slice_index"
+_ROWS_PER_SLICE_BITS = 33  # monotonically_increasing_id keeps the slice above bit 33
 
 
 def number_in_order(
@@ -84,44 +36,23 @@ def number_in_order(
     """Add ``pos_col``: the 1-based position of each row within its group in ``order``.
 
     Groups are given by ``group_cols`` (all rows form one group when empty)
-    and must not be null. Ties in ``order`` are numbered in any order. The
-    sorted, numbered slices are checkpointed once to the shared checkpoint
-    folder so that every later step sees the same slices.
+    and must not be null. Ties in ``order`` are numbered in any order.
     """
-    spark = df.sparkSession
     group_cols = list(group_cols)
     sort = [F.col(c).asc() for c in group_cols] + list(order)
-    ordered = df.orderBy(*sort)
-    out_schema = T.StructType(
-        df.schema.fields
-        + [
-            T.StructField(_PART, T.IntegerType(), False),
-            T.StructField(_ROW, T.LongType(), False),
-            T.StructField(_LOCAL, T.LongType(), False),
-        ]
+    slice_id = F.spark_partition_id()
+    index = F.monotonically_increasing_id() - F.shiftleft(slice_id.cast("long"), _ROWS_PER_SLICE_BITS)
+    staged = (
+        df.orderBy(*sort).withColumns({_SLICE: slice_id, _INDEX: index}).checkpoint(eager=True)
     )
-    numbered = ordered.mapInArrow(_numbering(group_cols), out_schema).checkpoint(eager=True)
-
-    key = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0).alias("all"))
-    summary = (
-        numbered.groupBy(_PART)
-        .agg(
-            F.min_by(key, F.col(_ROW)).alias("first_key"),
-            F.max_by(key, F.col(_ROW)).alias("last_key"),
-            F.max_by(F.col(_LOCAL), F.col(_ROW)).alias("last_count"),
-        )
-        .withColumnRenamed(_PART, "part")
-        .collect()
+    runs = staged.groupBy(_SLICE, *group_cols).agg(
+        F.min(_INDEX).alias("_first_index"), F.count(F.lit(1)).alias("_rows")
     )
-    offsets = _slice_offsets([r.asDict() for r in summary], bool(group_cols))
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PART} int, _offset long")
-    # one row per slice of the sort: bounded by the partition count.
-    firsts = numbered.groupBy(_PART).agg(F.min_by(key, F.col(_ROW)).alias("_first_key"))
-    adjust = F.broadcast(offset_df.join(F.broadcast(firsts), _PART))
-    joined = numbered.join(adjust, _PART, "left")
-    same_group = key == F.col("_first_key")
-    pos = F.col(_LOCAL) + F.when(same_group, F.col("_offset")).otherwise(F.lit(0))
-    return joined.withColumn(pos_col, pos).drop(_PART, _ROW, _LOCAL, "_offset", "_first_key")
+    earlier = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_earlier", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    joined = staged.join(broadcast_if_small(runs.drop("_rows")), [_SLICE, *group_cols])
+    pos = F.col(_INDEX) - F.col("_first_index") + F.lit(1) + F.col("_earlier")
+    return joined.withColumn(pos_col, pos.cast("long")).select(*df.columns, pos_col)
 
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int, pos_col: str = "pos") -> DataFrame:
