@@ -133,3 +133,54 @@ def test_json_parse_and_explode(spark, odd):
                     exploded[(row.response_id, pos, _kind(item))] += 1
     assert Counter(tuple(r) for r in response_plans.json_parse(spark, odd).collect()) == described
     assert Counter(tuple(r) for r in response_plans.results_explode(spark, odd).collect()) == exploded
+
+
+def test_response_status_summary(spark, odd):
+    pdf = read_table(spark, odd, "api_responses").toPandas().drop_duplicates("response_id")
+    pdf["requested_at"] = pdf["requested_at"].dt.tz_localize(None)
+    expected = Counter()
+    for loc, g in pdf.groupby("location_id"):
+        ok = g[g.status == 200]
+
+        def unusable(body):
+            try:
+                doc = json.loads(body)
+            except (TypeError, ValueError):
+                return True
+            return not isinstance(doc, dict) or not isinstance(doc.get("results", None), list)
+
+        expected[
+            (
+                int(loc),
+                len(g),
+                len(ok),
+                int(g.status.between(400, 499).sum()),
+                int(g.status.between(500, 599).sum()),
+                int(g.status.isna().sum()),
+                _cell(ok.requested_at.max()) if len(ok) else None,
+                int(sum(unusable(b) for b in ok.body)),
+            )
+        ] += 1
+    got = Counter(tuple(_cell(v) for v in r) for r in response_plans.response_status_summary(spark, odd).collect())
+    assert got == expected
+
+
+def test_sensor_series_arrays(spark, odd):
+    from smogline.plans import serving
+
+    pdf = read_table(spark, odd, "gold_readings").toPandas()
+    pdf["utc_timestamp"] = pdf["utc_timestamp"].dt.tz_localize(None)
+    start, end = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 8)
+    sel = pdf[(pdf.utc_timestamp >= start) & (pdf.utc_timestamp < end) & pdf.sensor_id.notna()]
+    expected = {}
+    for sensor, g in sel.groupby("sensor_id"):
+        entries = sorted(
+            zip(g.utc_timestamp, g.measurement_value),
+            key=lambda e: (-e[0].value, math.isnan(e[1]), e[1] if not math.isnan(e[1]) else 0),
+        )
+        expected[int(sensor)] = (len(entries), [(_cell(t), _cell(v)) for t, v in entries])
+    got = {
+        r["sensor_id"]: (r["n"], [(_cell(e["utc_timestamp"]), _cell(e["measurement_value"])) for e in r["series"]])
+        for r in serving.sensor_series_arrays(spark, odd).collect()
+    }
+    assert got == expected
