@@ -160,7 +160,7 @@ def full_refresh(
         .withColumn("timestamp_casted", parse_instant(F.col("utc_timestamp")))
         .checkpoint(eager=True)
     )
-    rejected_records(responses).write.mode("overwrite").parquet(f"{quarantine_root}/items")
+    rejected_records(responses).write.mode("errorifexists").parquet(f"{quarantine_root}/items")
     batch = write_batch(accepted.select(*BRONZE_COLUMNS), bronze_root, label)
     silver = rebuild_silver(
         spark,

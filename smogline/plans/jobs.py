@@ -156,7 +156,8 @@ def rebuild_silver(
     """Rebuild Silver from every landed file (landing rows: file_name, landed_at, content).
 
     Corrupt files go to ``quarantine_path`` by name and records whose
-    timestamp does not parse to ``rejects_path``; neither fails the run.
+    timestamp does not parse to ``rejects_path`` (both new folders); neither
+    fails the run.
     Silver is replaced as a whole, and left as it was when no record
     reaches it.
     """
@@ -164,9 +165,9 @@ def rebuild_silver(
     parsed = with_file_records(landing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path:
-            corrupt_files(parsed).write.mode("overwrite").parquet(quarantine_path)
+            corrupt_files(parsed).write.mode("errorifexists").parquet(quarantine_path)
         if rejects_path:
-            unreadable_timestamps(parsed).write.mode("overwrite").parquet(rejects_path)
+            unreadable_timestamps(parsed).write.mode("errorifexists").parquet(rejects_path)
         written = write_silver(silver_rows(parsed), silver_path)
     finally:
         parsed.unpersist()
@@ -220,15 +221,16 @@ def build_dashboard(spark: SparkSession, gold: DataFrame, out_dir: str, newest:
 
     Gold is read once and kept (memory, spilling to disk) while the
     headline figures, map points, per-sensor series and newest rows are
-    produced; the side outputs are written as Parquet under ``out_dir``.
+    produced; the side outputs are written as Parquet under ``out_dir``, a
+    new folder for each run.
     """
     configure(spark)
     kept = gold.select(*GOLD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         figures = serving.headline_figures(kept).collect()  # one row
-        serving.map_points(kept).write.mode("overwrite").parquet(f"{out_dir}/map_points")
-        serving.sensor_series(kept).write.mode("overwrite").parquet(f"{out_dir}/sensor_series")
-        serving.newest_rows(kept, newest).write.mode("overwrite").parquet(f"{out_dir}/newest_rows")
+        serving.map_points(kept).write.mode("errorifexists").parquet(f"{out_dir}/map_points")
+        serving.sensor_series(kept).write.mode("errorifexists").parquet(f"{out_dir}/sensor_series")
+        serving.newest_rows(kept, newest).write.mode("errorifexists").parquet(f"{out_dir}/newest_rows")
     finally:
         kept.unpersist()
     schema = "total_measurements bigint, unique_sensors bigint, mean_measurement double, mean_label string"

@@ -29,8 +29,8 @@ def merge_batch_into_gold(
     """Merge one batch of landed files into Gold; return the rows inserted."""
     parsed = with_file_records(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        corrupt_files(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/files/batch={batch_id}")
-        unreadable_timestamps(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/timestamps/batch={batch_id}")
+        corrupt_files(parsed).write.mode("ignore").parquet(f"{quarantine_dir}/files/batch={batch_id}")
+        unreadable_timestamps(parsed).write.mode("ignore").parquet(f"{quarantine_dir}/timestamps/batch={batch_id}")
         rows = silver_rows(parsed)
         # one small row per reading date in the batch
         days = [r[0] for r in rows.select(F.to_date("ingest_date")).distinct().collect()]
