@@ -8,7 +8,7 @@ set aside by name rather than failing the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions.jsonvalue import as_array, field, json_kind, parse_json, strict_string, text_kind
@@ -45,6 +45,18 @@ def corrupt_files(files: DataFrame) -> DataFrame:
     return corrupt.select("file_name", "landed_at", F.length("content").alias("content_chars"))
 
 
+def _typed_fields(rec: Column) -> list[Column]:
+    """The six Bronze fields of a record VARIANT, each null when missing or of another type."""
+    return [
+        typed_long(field(rec, "$.location_id")).alias("location_id"),
+        typed_long(field(rec, "$.sensor_id")).alias("sensor_id"),
+        typed_double(field(rec, "$.measurement_value")).alias("measurement_value"),
+        strict_string(field(rec, "$.utc_timestamp")).alias("utc_timestamp"),
+        typed_double(field(rec, "$.latitude")).alias("latitude"),
+        typed_double(field(rec, "$.longitude")).alias("longitude"),
+    ]
+
+
 def bronze_records(files: DataFrame) -> DataFrame:
     """One row per record of every readable file, with a fixed schema.
 
@@ -54,20 +66,55 @@ def bronze_records(files: DataFrame) -> DataFrame:
     unchanged). A missing member, or one of another type, is null.
     """
     exploded = explode_positions(with_file_records(files), F.col("records"), ["file_name", "landed_at"], "record_pos", "rec")
-    rec = F.col("rec")
-    return exploded.select(
+    return exploded.select("file_name", "landed_at", "record_pos", *_typed_fields(F.col("rec")))
+
+
+def landed_rows(files: DataFrame) -> DataFrame:
+    """Every landed file flattened once: a row per record, and one row per corrupt file.
+
+    Columns: file_name, landed_at, content_chars, corrupt, record_pos (null
+    on a corrupt file's row and on an empty file's row), the six Bronze
+    fields, timestamp_casted and ingest_date. Small and typed, so it can be
+    kept while Silver, its rejects and the quarantine are derived from it.
+    """
+    parsed = with_file_records(files)
+    rows = parsed.select(
         "file_name",
         "landed_at",
-        "record_pos",
-        typed_long(field(rec, "$.location_id")).alias("location_id"),
-        typed_long(field(rec, "$.sensor_id")).alias("sensor_id"),
-        typed_double(field(rec, "$.measurement_value")).alias("measurement_value"),
-        strict_string(field(rec, "$.utc_timestamp")).alias("utc_timestamp"),
-        typed_double(field(rec, "$.latitude")).alias("latitude"),
-        typed_double(field(rec, "$.longitude")).alias("longitude"),
+        F.length("content").alias("content_chars"),
+        F.col("records").isNull().alias("corrupt"),
+        F.posexplode_outer("records").alias("record_pos", "rec"),
+    )
+    typed = rows.select(
+        "file_name",
+        "landed_at",
+        "content_chars",
+        "corrupt",
+        F.col("record_pos").cast("int").alias("record_pos"),
+        *_typed_fields(F.col("rec")),
+    )
+    return with_instant(typed)
+
+
+def silver_of_landed(landed: DataFrame) -> DataFrame:
+    """Silver rows (with lineage) of :func:`landed_rows`."""
+    return landed.where(F.col("record_pos").isNotNull() & F.col("timestamp_casted").isNotNull()).drop(
+        "content_chars", "corrupt"
     )
 
 
+def rejects_of_landed(landed: DataFrame) -> DataFrame:
+    """Records of :func:`landed_rows` whose timestamp does not parse."""
+    return landed.where(F.col("record_pos").isNotNull() & F.col("timestamp_casted").isNull()).select(
+        "file_name", "record_pos", "location_id", "sensor_id", "utc_timestamp"
+    )
+
+
+def corrupt_of_landed(landed: DataFrame) -> DataFrame:
+    """Corrupt files of :func:`landed_rows`: file_name, landed_at, content_chars."""
+    return landed.where(F.col("corrupt")).select("file_name", "landed_at", F.col("content_chars").cast("int"))
+
+
 def with_instant(records: DataFrame) -> DataFrame:
     """Add ``timestamp_casted`` (the parsed instant) and ``ingest_date`` (its UTC date as text)."""
     return records.withColumn("timestamp_casted", parse_instant(F.col("utc_timestamp"))).withColumn(

@@ -18,7 +18,14 @@ from smogline.functions.text import BATCH_LABEL_FORMAT
 from smogline.functions.timeparse import instant_literal
 from smogline.operators import serving
 from smogline.operators.contract import accepted_records
-from smogline.operators.landing import bronze_records, corrupt_files, silver_rows, unreadable_timestamps, with_file_records
+from smogline.operators.landing import (
+    bronze_records,
+    corrupt_of_landed,
+    landed_rows,
+    rejects_of_landed,
+    silver_of_landed,
+    silver_rows,
+)
 from smogline.operators.merge import first_per_key
 from smogline.operators.sizing import broadcast_if_small
 from smogline.operators.stations import CITY_CENTRE, SEARCH_RADIUS_M, STATIONS_PER_RUN, lowest_ids, within_radius
@@ -162,15 +169,15 @@ def rebuild_silver(
     reaches it.
     """
     configure(spark)
-    parsed = with_file_records(landing).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = landed_rows(landing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path:
-            corrupt_files(parsed).write.mode("errorifexists").parquet(quarantine_path)
+            corrupt_of_landed(landed).write.mode("errorifexists").parquet(quarantine_path)
         if rejects_path:
-            unreadable_timestamps(parsed).write.mode("errorifexists").parquet(rejects_path)
-        written = write_silver(silver_rows(parsed), silver_path)
+            rejects_of_landed(landed).write.mode("errorifexists").parquet(rejects_path)
+        written = write_silver(silver_of_landed(landed), silver_path)
     finally:
-        parsed.unpersist()
+        landed.unpersist()
     return SilverResult(written, silver_path, quarantine_path, rejects_path)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smogline.operators.landing import corrupt_files, silver_rows, unreadable_timestamps, with_file_records
+from smogline.operators.landing import corrupt_of_landed, landed_rows, rejects_of_landed, silver_of_landed
 from smogline.plans.gold_jobs import merge_silver
 from smogline.session import configure
 from smogline.sources.gold import create_gold
@@ -27,11 +27,11 @@ def merge_batch_into_gold(
     spark: SparkSession, files: DataFrame, batch_id: int, gold_path: str, quarantine_dir: str, as_of=None
 ) -> int:
     """Merge one batch of landed files into Gold; return the rows inserted."""
-    parsed = with_file_records(files).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = landed_rows(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        corrupt_files(parsed).write.mode("ignore").parquet(f"{quarantine_dir}/files/batch={batch_id}")
-        unreadable_timestamps(parsed).write.mode("ignore").parquet(f"{quarantine_dir}/timestamps/batch={batch_id}")
-        rows = silver_rows(parsed)
+        corrupt_of_landed(landed).write.mode("ignore").parquet(f"{quarantine_dir}/files/batch={batch_id}")
+        rejects_of_landed(landed).write.mode("ignore").parquet(f"{quarantine_dir}/timestamps/batch={batch_id}")
+        rows = silver_of_landed(landed)
         # one small row per reading date in the batch
         days = [r[0] for r in rows.select(F.to_date("ingest_date")).distinct().collect()]
         if not days:
@@ -39,7 +39,7 @@ def merge_batch_into_gold(
         stamp = as_of or dt.datetime.now(dt.timezone.utc)
         return merge_silver(spark, rows, gold_path, stamp, dedupe=True, days=days).count
     finally:
-        parsed.unpersist()
+        landed.unpersist()
 
 
 def start_gold_stream(

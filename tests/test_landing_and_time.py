@@ -141,3 +141,17 @@ def test_silver_rows_plus_rejects_equal_records(spark, sf001):
     assert silver + rejects == records
     per_file = plans.skip_empty_batch(spark, sf001).agg(F.sum("records")).first()[0]
     assert per_file == silver
+
+
+def test_flattened_landing_agrees_with_the_separate_readers(spark, odd):
+    from smogline.operators.landing import corrupt_of_landed, landed_rows, rejects_of_landed, silver_of_landed, silver_rows
+
+    files = spark.read.parquet(os.path.join(odd, "landing_files.parquet"))
+    landed = landed_rows(files)
+
+    def rows(df):
+        return Counter(tuple(_cell(v) for v in r) for r in df.collect())
+
+    assert rows(silver_of_landed(landed)) == rows(silver_rows(files).select(*silver_of_landed(landed).columns))
+    assert rows(rejects_of_landed(landed)) == rows(plans.silver_rejects(spark, odd))
+    assert rows(corrupt_of_landed(landed)) == rows(plans.bronze_quarantine(spark, odd))
