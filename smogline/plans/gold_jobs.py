@@ -78,7 +78,7 @@ def merge_silver(
 
 
 def merge_and_read(spark: SparkSession, silver: DataFrame, gold_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The reference merge (every unmatched row inserted), returning the whole Gold afterwards."""
+    """The plain insert-only merge (every unmatched row inserted), returning the whole Gold afterwards."""
     merge_silver(spark, silver, gold_path, as_of, dedupe=False)
     return read_gold(spark, gold_path)
 

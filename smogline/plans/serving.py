@@ -127,7 +127,7 @@ def gold_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.duplicate_keys(_gold(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, over views named after the input tables)
+# SQL stating the same results (DuckDB dialect, over views named after the input tables)
 # stating what the Gold queries return.
 
 # Tested as text: DuckDB folds isnan() to false from Parquet statistics, which leave NaN out.

@@ -92,7 +92,7 @@ def latest_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over views named after the input tables)
+# SQL stating the same results (DuckDB dialect, over views named after the input tables)
 # stating what the station queries return.
 
 HAVERSINE_SQL = (

@@ -1,4 +1,4 @@
-"""Queries compared with reference SQL run in DuckDB over the same tables."""
+"""Queries compared with SQL stating the same results, run in DuckDB over the same tables."""
 
 import os
 
@@ -47,7 +47,7 @@ def duck(data_dir):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_stated_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     query, sql = CASES[name]
     assert_same_rows(rows_of_duckdb(duck(data_dir), sql), rows_of_spark(query(spark, data_dir)))
