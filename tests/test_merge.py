@@ -16,6 +16,7 @@ AS_OF = "2024-04-01T00:00:00Z"
 
 
 def _landing(spark, records_per_file):
+    # Made-up landed files for these tests, one per hour of 2024-03-01.
     rows = []
     for i, records in enumerate(records_per_file):
         content = "\n".join(
