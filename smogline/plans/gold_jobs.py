@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.functions.timeparse import parse_instant
@@ -119,9 +119,13 @@ def replay_in_order(spark: SparkSession, landing: DataFrame, gold_path: str) ->
     create_gold(spark, gold_path)
     rows = silver_rows(landing)
     file_order = F.struct("landed_at", "file_name")
-    first_file = F.min(file_order).over(Window.partitionBy(*SILVER_KEY))
-    keyed = keep_where(with_key(rows).withColumn("_first_file", first_file), file_order == F.col("_first_file"))
-    fresh = unmatched(keyed.drop("_first_file"), read_gold(spark, gold_path))
+    keyed = with_key(rows)
+    # The first file per key is a grouped minimum (reduced in every task before
+    # the shuffle); joining it back lets adaptive execution split a key held by
+    # very many files instead of sending all its copies to one task.
+    first_file = keyed.groupBy(*SILVER_KEY).agg(F.min(file_order).alias("_first_file"))
+    in_first = keyed.join(first_file, SILVER_KEY).where(file_order == F.col("_first_file"))
+    fresh = unmatched(in_first.select(*rows.columns), read_gold(spark, gold_path))
     inserted = fresh.unionByName(without_key(rows))
     stamped = to_gold(inserted, DEFAULT_AS_OF, keep=("landed_at",)).withColumn(
         "last_updated", F.col("landed_at")
