@@ -233,3 +233,30 @@ def duplicate_keys(gold: DataFrame) -> DataFrame:
 def approx_unique_sensors(gold: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct sensors (relative standard deviation ``rsd``)."""
     return gold.agg(F.approx_count_distinct("sensor_id", rsd).cast("double").alias("unique_sensors_estimate"))
+
+
+def station_freshness(sites: DataFrame, gold: DataFrame, as_of, stale_after_hours: float = 24.0) -> DataFrame:
+    """Per station: its newest Gold reading up to ``as_of``, hours since then, readings in
+    the ``stale_after_hours`` before ``as_of``, and whether it has gone quiet (none in that
+    window, or no reading at all).
+
+    Gold is reduced to one row per station before it meets the station list.
+    """
+    until = instant_literal(as_of)
+    window_start = until - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(stale_after_hours * 3600))
+    seen = gold.where(F.col("location_id").isNotNull() & (F.col("utc_timestamp") <= until))
+    per_station = seen.groupBy("location_id").agg(
+        F.max("utc_timestamp").alias("last_reading"),
+        F.count_if(F.col("utc_timestamp") > window_start).alias("recent_readings"),
+    )
+    joined = sites.select("location_id", "site_name").join(per_station, "location_id", "left")
+    hours = (F.unix_micros(until) - F.unix_micros("last_reading")) / F.lit(HOURS)
+    recent = F.coalesce(F.col("recent_readings"), F.lit(0)).cast("long")
+    return joined.select(
+        "location_id",
+        "site_name",
+        "last_reading",
+        hours.cast("double").alias("hours_since_last"),
+        recent.alias("recent_readings"),
+        (recent == 0).alias("stale"),
+    )

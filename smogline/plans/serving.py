@@ -122,6 +122,13 @@ def daily_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.daily_partition_counts(_gold(spark, data_dir))
 
 
+def station_freshness(
+    spark: SparkSession, data_dir: str, as_of: str = LOOKBACK_AS_OF, stale_after_hours: float = 24.0
+) -> DataFrame:
+    """Which stations have gone quiet: newest reading, hours since, recent readings, stale flag."""
+    return serving.station_freshness(table(spark, data_dir, "sites"), _gold(spark, data_dir), as_of, stale_after_hours)
+
+
 def gold_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys held by more than one Gold row."""
     return serving.duplicate_keys(_gold(spark, data_dir))
@@ -230,3 +237,17 @@ SELECT location_id, sensor_id, utc_timestamp, count(*) AS row_count,
        count(DISTINCT measurement_value) AS distinct_values
 FROM gold_readings GROUP BY location_id, sensor_id, utc_timestamp HAVING count(*) > 1
 """
+
+STATION_FRESHNESS_SQL = """
+SELECT s.location_id, s.site_name, g.last_reading,
+       (epoch_us(TIMESTAMPTZ '2024-03-20 00:00:00+00') - epoch_us(g.last_reading)) / 3600000000.0 AS hours_since_last,
+       coalesce(g.recent_readings, 0) AS recent_readings,
+       coalesce(g.recent_readings, 0) = 0 AS stale
+FROM sites s
+LEFT JOIN (
+  SELECT location_id, max(utc_timestamp) AS last_reading,
+         count(*) FILTER (WHERE utc_timestamp > TIMESTAMPTZ '2024-03-20 00:00:00+00' - INTERVAL 24 HOUR) AS recent_readings
+  FROM gold_readings
+  WHERE location_id IS NOT NULL AND utc_timestamp <= TIMESTAMPTZ '2024-03-20 00:00:00+00'
+  GROUP BY location_id) g ON s.location_id = g.location_id
+"""

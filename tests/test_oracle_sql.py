@@ -34,6 +34,7 @@ CASES = {
     "audit_timestamp": (serving.audit_timestamp, serving.AUDIT_TIMESTAMP_SQL),
     "daily_partition_counts": (serving.daily_partition_counts, serving.DAILY_PARTITION_COUNTS_SQL),
     "gold_duplicate_keys": (serving.gold_duplicate_keys, serving.GOLD_DUPLICATE_KEYS_SQL),
+    "station_freshness": (serving.station_freshness, serving.STATION_FRESHNESS_SQL),
 }
 
 
