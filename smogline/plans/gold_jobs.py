@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,20 +118,24 @@ def replay_in_order(spark: SparkSession, landing: DataFrame, gold_path: str) ->
     """
     configure(spark)
     create_gold(spark, gold_path)
-    rows = silver_rows(landing)
-    file_order = F.struct("landed_at", "file_name")
-    keyed = with_key(rows)
-    # The first file per key is a grouped minimum (reduced in every task before
-    # the shuffle); joining it back lets adaptive execution split a key held by
-    # very many files instead of sending all its copies to one task.
-    first_file = keyed.groupBy(*SILVER_KEY).agg(F.min(file_order).alias("_first_file"))
-    in_first = keyed.join(first_file, SILVER_KEY).where(file_order == F.col("_first_file"))
-    fresh = unmatched(in_first.select(*rows.columns), read_gold(spark, gold_path))
-    inserted = fresh.unionByName(without_key(rows))
-    stamped = to_gold(inserted, DEFAULT_AS_OF, keep=("landed_at",)).withColumn(
-        "last_updated", F.col("landed_at")
-    ).drop("landed_at")
-    return _append_pinned(stamped, gold_path)
+    # Parsed once and kept: both the grouping and the join below read it.
+    rows = silver_rows(landing).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        file_order = F.struct("landed_at", "file_name")
+        keyed = with_key(rows)
+        # The first file per key is a grouped minimum (reduced in every task
+        # before the shuffle); joining it back lets adaptive execution split a
+        # key held by very many files instead of sending all its copies to one task.
+        first_file = keyed.groupBy(*SILVER_KEY).agg(F.min(file_order).alias("_first_file"))
+        in_first = keyed.join(first_file, SILVER_KEY).where(file_order == F.col("_first_file"))
+        fresh = unmatched(in_first.select(*rows.columns), read_gold(spark, gold_path))
+        inserted = fresh.unionByName(without_key(rows))
+        stamped = to_gold(inserted, DEFAULT_AS_OF, keep=("landed_at",)).withColumn(
+            "last_updated", F.col("landed_at")
+        ).drop("landed_at")
+        return _append_pinned(stamped, gold_path)
+    finally:
+        rows.unpersist()
 
 
 @dataclass
