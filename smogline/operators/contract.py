@@ -226,6 +226,3 @@ def rejected_records(responses: DataFrame) -> DataFrame:
     )
     return once_per_item(rejects, ["response_id", "item_pos", "reason"])
 
-
-def item_kind(item: Column) -> Column:
-    return json_kind(item)

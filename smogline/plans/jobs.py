@@ -27,7 +27,6 @@ from smogline.operators.landing import (
     silver_rows,
 )
 from smogline.operators.merge import first_per_key
-from smogline.operators.sizing import broadcast_if_small
 from smogline.operators.stations import CITY_CENTRE, SEARCH_RADIUS_M, STATIONS_PER_RUN, lowest_ids, within_radius
 from smogline.plans._inputs import table
 from smogline.schema import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS

@@ -4,7 +4,6 @@ checked against direct Python versions over the odd tables (nulls, repeats, bad
 import datetime as dt
 import json
 import math
-import os
 import re
 from collections import Counter
 

@@ -1,9 +1,7 @@
 """Properties that must hold whatever the layout, and the shapes of key plans."""
 
-import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from smogline.functions.timeparse import lookback_cutoff
 from smogline.operators.contract import accepted_records
