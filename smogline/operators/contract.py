@@ -176,6 +176,59 @@ def ok_items(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return coerce_items(response_items(_ok_responses(responses), keep))
 
 
+def checked_items(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every item of every status-200 response, checked once, plus one row per unusable body.
+
+    Columns: ``keep`` (default response_id), item_pos (null on a body-level
+    row), the coerced fields (utc_text, local_text, measurement_value,
+    sensor_id, location_id, latitude, longitude, has_coordinates) and
+    ``reason``: null for an accepted item, else the body-level reason
+    (``body_not_json``, ``results_not_array``) or the item's first failing
+    check. A body without ``results`` or with an empty array gives no row.
+    Accepted and rejected records are both filters of this table, so a job
+    that needs both can keep it and parse each body once.
+    """
+    keep = keep or ["response_id"]
+    ok = with_parsed_body(_ok_responses(responses))
+    body_reason = (
+        F.when(F.col("doc").isNull(), "body_not_json")
+        .when(F.col("doc_kind") != "object", "results_not_array")
+        .when(F.col("results").isNotNull() & (F.col("results_kind") != "array"), "results_not_array")
+    )
+    rows = ok.select(
+        *keep,
+        body_reason.alias("body_reason"),
+        F.posexplode_outer("results_items").alias("item_pos", "item"),
+    )
+    checked = coerce_items(rows.withColumn("item_pos", F.col("item_pos").cast("int")))
+    reason = F.coalesce(F.col("body_reason"), F.when(F.col("item_pos").isNotNull(), F.col("reason")))
+    flagged = checked.withColumn("reason", reason)
+    outcome = F.col("reason").isNotNull() | F.col("item_pos").isNotNull()
+    return keep_where(flagged, outcome).drop("item", "body_reason", "accepted")
+
+
+def accepted_of_checked(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Accepted items of :func:`checked_items`, flattened to the Bronze record."""
+    keep = keep or ["response_id"]
+    flat = keep_where(checked, F.col("reason").isNull()).select(
+        *keep,
+        "item_pos",
+        "location_id",
+        "sensor_id",
+        "measurement_value",
+        F.col("utc_text").alias("utc_timestamp"),
+        "latitude",
+        "longitude",
+    )
+    return once_per_item(flat)
+
+
+def rejects_of_checked(checked: DataFrame) -> DataFrame:
+    """Rejected items and unusable bodies of :func:`checked_items`, with their reasons."""
+    rejects = keep_where(checked, F.col("reason").isNotNull()).select("response_id", "item_pos", "reason")
+    return once_per_item(rejects, ["response_id", "item_pos", "reason"])
+
+
 def accepted_records(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Accepted items flattened to the Bronze record, keyed by (response_id, item_pos).
 
@@ -203,26 +256,6 @@ def rejected_records(responses: DataFrame) -> DataFrame:
 
     Body-level rejects have a null ``item_pos``: ``body_not_json`` or
     ``results_not_array`` (also for a body that is not an object). A body
-    without ``results`` is simply empty. Bodies are parsed once: an outer
-    explode keeps one row for a body without items, which carries the
-    body-level reason.
+    without ``results`` is simply empty.
     """
-    ok = with_parsed_body(_ok_responses(responses))
-    body_reason = (
-        F.when(F.col("doc").isNull(), "body_not_json")
-        .when(F.col("doc_kind") != "object", "results_not_array")
-        .when(F.col("results").isNotNull() & (F.col("results_kind") != "array"), "results_not_array")
-    )
-    rows = ok.select(
-        "response_id",
-        body_reason.alias("body_reason"),
-        F.posexplode_outer("results_items").alias("item_pos", "item"),
-    )
-    checked = coerce_items(rows)
-    reason = F.coalesce(F.col("body_reason"), F.when(F.col("item_pos").isNotNull(), F.col("reason")))
-    flagged = checked.withColumn("reason", reason)
-    rejects = keep_where(flagged, F.col("reason").isNotNull()).select(
-        "response_id", F.col("item_pos").cast("int").alias("item_pos"), "reason"
-    )
-    return once_per_item(rejects, ["response_id", "item_pos", "reason"])
-
+    return rejects_of_checked(checked_items(responses))

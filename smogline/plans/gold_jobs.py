@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.functions.timeparse import parse_instant
-from smogline.operators.contract import accepted_records, rejected_records
+from smogline.operators.contract import accepted_of_checked, checked_items, rejects_of_checked
 from smogline.operators.filtering import keep_where
 from smogline.operators.merge import (
     SILVER_KEY,
@@ -164,12 +164,12 @@ def full_refresh(
     under ``quarantine_root``.
     """
     configure(spark)
-    accepted = (
-        accepted_records(responses, ["response_id", "requested_at"])
-        .withColumn("timestamp_casted", parse_instant(F.col("utc_timestamp")))
-        .checkpoint(eager=True)
+    # Each body is parsed and checked once; accepted items and rejects are read from it.
+    checked = checked_items(responses, ["response_id", "requested_at"]).checkpoint(eager=True)
+    accepted = accepted_of_checked(checked, ["response_id", "requested_at"]).withColumn(
+        "timestamp_casted", parse_instant(F.col("utc_timestamp"))
     )
-    rejected_records(responses).write.mode("errorifexists").parquet(f"{quarantine_root}/items")
+    rejects_of_checked(checked).write.mode("errorifexists").parquet(f"{quarantine_root}/items")
     batch = write_batch(accepted.select(*BRONZE_COLUMNS), bronze_root, label)
     silver = rebuild_silver(
         spark,

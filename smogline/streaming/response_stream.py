@@ -1,25 +1,39 @@
 """Validate saved API responses as a stream and land accepted items to Bronze.
 
 A response stored twice counts once (streaming de-duplication on
-response_id; a RocksDB state store keeps that state on disk at scale).
-Accepted items are landed as JSON Lines carrying their response_id and
-item position; rejected items and unusable bodies go to a separate sink
-with their reasons. Both sinks commit exactly once per micro-batch.
+response_id; ``configure`` keeps that state in RocksDB). Each micro-batch
+parses and checks its bodies once, then lands the accepted items as JSON
+Lines carrying their response_id and item position, and the rejected items
+and unusable bodies, with their reasons, as Parquet. Both outputs of a
+batch go to folders named after the batch id and are skipped when present,
+so a batch replayed after a failure writes nothing twice.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smogline.functions.jsonvalue import field, parse_json, strict_string, typed_double, typed_long
-from smogline.operators.contract import accepted_records, rejected_records
+from smogline.operators.contract import accepted_of_checked, checked_items, rejects_of_checked, unique_responses
 from smogline.session import configure
 from smogline.sources.bronze import record_line
 from smogline.streaming.sources import saved_responses
 
 
+def land_batch(batch: DataFrame, batch_id: int, bronze_dir: str, rejects_dir: str) -> None:
+    """Check one batch of responses once; land accepted items and write rejects."""
+    checked = checked_items(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines = accepted_of_checked(checked).select(record_line(("response_id", "item_pos")).alias("value"))
+        lines.write.mode("ignore").text(f"{bronze_dir}/batch={batch_id}")
+        rejects_of_checked(checked).write.mode("ignore").parquet(f"{rejects_dir}/batch={batch_id}")
+    finally:
+        checked.unpersist()
+
+
 def start_response_stream(
     spark: SparkSession,
     responses_dir: str,
@@ -28,23 +42,17 @@ def start_response_stream(
     checkpoint_dir: str,
     files_per_batch: int = 100,
     available_now: bool = True,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Start landing accepted items (and recording rejects) as responses are saved."""
     configure(spark)
-    responses = saved_responses(spark, responses_dir, files_per_batch)
-    lines = accepted_records(responses).select(record_line(("response_id", "item_pos")).alias("value"))
-
-    def start(df: DataFrame, fmt: str, path: str, name: str) -> StreamingQuery:
-        writer = (
-            df.writeStream.format(fmt).option("path", path).option("checkpointLocation", f"{checkpoint_dir}/{name}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
-
-    return [
-        start(lines, "text", bronze_dir, "bronze"),
-        start(rejected_records(responses), "parquet", rejects_dir, "rejects"),
-    ]
+    responses = unique_responses(saved_responses(spark, responses_dir, files_per_batch).where(F.col("status") == 200))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, bronze_dir, rejects_dir)
+
+    writer = responses.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def read_landed_items(spark: SparkSession, bronze_dir: str) -> DataFrame:
