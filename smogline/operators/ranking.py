@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.operators.sizing import broadcast_if_small
+from smogline.session import pin
 
 _SLICE, _INDEX = "_slice", "_slice_index"
 _ROWS_PER_SLICE_BITS = 33  # monotonically_increasing_id keeps the slice above bit 33
@@ -42,9 +43,7 @@ def number_in_order(
     sort = [F.col(c).asc() for c in group_cols] + list(order)
     slice_id = F.spark_partition_id()
     index = F.monotonically_increasing_id() - F.shiftleft(slice_id.cast("long"), _ROWS_PER_SLICE_BITS)
-    staged = (
-        df.orderBy(*sort).withColumns({_SLICE: slice_id, _INDEX: index}).checkpoint(eager=True)
-    )
+    staged = pin(df.orderBy(*sort).withColumns({_SLICE: slice_id, _INDEX: index}))
     runs = staged.groupBy(_SLICE, *group_cols).agg(
         F.min(_INDEX).alias("_first_index"), F.count(F.lit(1)).alias("_rows")
     )

@@ -31,7 +31,7 @@ from smogline.operators.merge import (
 )
 from smogline.operators.landing import silver_rows
 from smogline.schema import BRONZE_COLUMNS
-from smogline.session import configure
+from smogline.session import configure, pin
 from smogline.sources.bronze import read_landing, write_batch
 from smogline.sources.gold import append_gold, create_gold, read_gold
 from smogline.plans.jobs import rebuild_silver
@@ -47,7 +47,7 @@ class MergeResult:
 
 
 def _append_pinned(rows: DataFrame, gold_path: str) -> MergeResult:
-    pinned = rows.checkpoint(eager=True)
+    pinned = pin(rows)
     return MergeResult(pinned, append_gold(pinned, gold_path))
 
 
@@ -165,7 +165,7 @@ def full_refresh(
     """
     configure(spark)
     # Each body is parsed and checked once; accepted items and rejects are read from it.
-    checked = checked_items(responses, ["response_id", "requested_at"]).checkpoint(eager=True)
+    checked = pin(checked_items(responses, ["response_id", "requested_at"]))
     accepted = accepted_of_checked(checked, ["response_id", "requested_at"]).withColumn(
         "timestamp_casted", parse_instant(F.col("utc_timestamp"))
     )

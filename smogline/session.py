@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 #: SQL settings every job needs. Instants are always handled in UTC, and a
 #: repeated JSON member keeps its last value, as common JSON decoders do.
@@ -63,3 +64,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused location under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder, computed once.
+
+    The rows are kept while the checkpoint is written (otherwise writing it
+    would run the plan a second time), then released. Later reads never
+    re-run the plan, so they cannot see tables it was appended to, and a
+    lost executor loses nothing.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

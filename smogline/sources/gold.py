@@ -33,6 +33,8 @@ def append_gold(rows: DataFrame, path: str) -> int:
     counted = Observation("gold_append")
     (
         rows.select(*GOLD_COLUMNS)
+        # a date's rows go to few tasks, so each writes few files per date
+        .hint("rebalance", "ingest_date")
         .observe(counted, F.count(F.lit(1)).alias("rows"))
         .write.mode("append")
         .partitionBy("ingest_date")
@@ -43,4 +45,6 @@ def append_gold(rows: DataFrame, path: str) -> int:
 
 def write_gold(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as a new Gold at ``path`` (fails if one exists)."""
-    rows.select(*GOLD_COLUMNS).write.mode("errorifexists").partitionBy("ingest_date").parquet(path)
+    rows.select(*GOLD_COLUMNS).hint("rebalance", "ingest_date").write.mode("errorifexists").partitionBy(
+        "ingest_date"
+    ).parquet(path)
