@@ -58,6 +58,7 @@ def merge_silver(
     as_of=DEFAULT_AS_OF,
     dedupe: bool = True,
     days: list | None = None,
+    set_aside_path: str | None = None,
 ) -> MergeResult:
     """Insert-only merge of Silver rows into Gold at ``gold_path`` (created when missing).
 
@@ -67,7 +68,9 @@ def merge_silver(
     ``MERGE ... WHEN NOT MATCHED THEN INSERT`` does: a key landed twice is
     inserted twice and null keys are inserted on every run. ``days`` (the
     UTC dates of the source's readings, when known) limits the Gold read to
-    the partitions that can hold those readings.
+    the partitions that can hold those readings. With ``dedupe``, rows set
+    aside for a null key part are also written to ``set_aside_path`` (a new
+    folder) when one is given.
     """
     configure(spark)
     create_gold(spark, gold_path)
@@ -75,6 +78,8 @@ def merge_silver(
     result = _append_pinned(insertable(silver, gold, as_of, dedupe, days), gold_path)
     if dedupe:
         result.set_aside = without_key(silver)
+        if set_aside_path:
+            result.set_aside.write.mode("errorifexists").parquet(set_aside_path)
     return result
 
 

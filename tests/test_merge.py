@@ -127,3 +127,17 @@ def test_day_pruned_gold_read_lists_only_nearby_partitions(spark, capsys):
     assert "IN (2024-02-09,2024-02-10,2024-02-11)" in text
     assert "GreaterThanOrEqual(utc_timestamp,2024-02-10" in text
     assert [r["ingest_date"] for r in picked.collect()] == [dt.date(2024, 2, 10)]
+
+
+def test_null_keys_are_set_aside(spark):
+    gold = scratch_path(spark, "gold-null-keys")
+    create_gold(spark, gold)
+    # Made-up landed file: one reading without a sensor id.
+    rows = [("landing/n.json", dt.datetime(2024, 3, 1, tzinfo=UTC),
+             '[{"location_id": 1, "measurement_value": 1.0, "utc_timestamp": "2024-02-01T00:00:00Z"},'
+             ' {"location_id": 1, "sensor_id": 2, "measurement_value": 1.0, "utc_timestamp": "2024-02-01T00:00:00Z"}]')]
+    landing = spark.createDataFrame(rows, "file_name string, landed_at timestamp, content string")
+    aside = scratch_path(spark, "aside")
+    result = gold_jobs.merge_silver(spark, silver_rows(landing), gold, AS_OF, set_aside_path=aside)
+    assert result.count == 1
+    assert [r["sensor_id"] for r in spark.read.parquet(aside).collect()] == [None]
