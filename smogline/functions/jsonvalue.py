@@ -132,7 +132,7 @@ def lax_double(value: Column, kind: Column | None = None) -> Column:
     )
 
 
-def lax_long(value: Column, kind: Column | None = None) -> Column:
+def lax_long(value: Column, kind: Column | None = None, schema: Column | None = None) -> Column:
     """An integer within 64 bits: a number with no fractional part, a boolean,
     or a trimmed string of an optionally signed integer with an optional
     all-zero fraction. Null for anything else (``7.5``, ``"abc"``, NaN)."""
@@ -141,6 +141,11 @@ def lax_long(value: Column, kind: Column | None = None) -> Column:
     from_number = F.when(
         (exact == F.floor(exact)) & exact.between(-(2**63), 2**63 - 1), exact.cast("bigint")
     )
+    if schema is not None:
+        # ``schema`` (the value's schema_of_variant) lets JSON integers skip the decimal check.
+        from_number = F.when(schema.isin(*_INTEGER_SCHEMAS), F.try_variant_get(value, "$", "bigint")).otherwise(
+            from_number
+        )
     text = _trimmed_text(value)
     from_text = F.when(
         text.rlike(_INTEGER_TEXT), F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast("bigint")

@@ -134,8 +134,8 @@ def coerce_items(items: DataFrame) -> DataFrame:
             "utc_text": strict_string(F.col("_utc"), kind("_utc")),
             "local_text": strict_string(F.col("_local"), kind("_local")),
             "measurement_value": lax_double(F.col("_value"), kind("_value")),
-            "sensor_id": lax_long(F.col("_sensor"), kind("_sensor")),
-            "location_id": lax_long(F.col("_location"), kind("_location")),
+            "sensor_id": lax_long(F.col("_sensor"), kind("_sensor"), F.col("_sensor_schema")),
+            "location_id": lax_long(F.col("_location"), kind("_location"), F.col("_location_schema")),
             "latitude": F.when(kind("_coords") == "object", lax_double(F.col("_lat"), kind("_lat"))),
             "longitude": F.when(kind("_coords") == "object", lax_double(F.col("_lon"), kind("_lon"))),
         }
