@@ -29,7 +29,7 @@ _INLINE = frozenset(
     "time tt u var wbr br".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = frozenset("script style template noscript head svg math select textarea button iframe object".split())
+_HIDDEN = frozenset("script style template noscript head title svg math select textarea button iframe object".split())
 # Start tags that end an open element of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_PARAGRAPH = frozenset(

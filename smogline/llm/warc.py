@@ -1,9 +1,8 @@
 """Web archives as a Spark data source.
 
 ``spark.read.format("warc").load(folder)`` reads the .warc and .warc.gz files
-of a folder, ``df.write.format("warc").save(folder)`` adds files to it. Paths
-may be on any file system that pyarrow reaches. Register the source first:
-``spark.dataSource.register(WarcSource)``.
+of a folder, ``df.write.format("warc").mode("append").save(folder)`` adds files to it.
+Paths may be on any file system that pyarrow reaches. Call :func:`register` first.
 
 Records are compressed one by one and carry their compressed length, so that
 the reader can step over a record after decoding its headers. It does so for
@@ -294,6 +293,12 @@ def _plain_records(file) -> Iterator[_Record]:
         at = end
 
 
+def register(spark: SparkSession) -> None:
+    """Make the format "warc" known to the session, with filters passed on to the reader."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(WarcSource)
+
+
 def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 1000) -> None:
     """Write a record for each page (page_id, url, html) to archives in the folder ``path``.
 
@@ -301,7 +306,7 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 1000) ->
     at least ``min_revisit_bytes``, the one with the largest id is a response and the
     others are revisits of it. A null id is written as such.
     """
-    pages.sparkSession.dataSource.register(WarcSource)
+    register(pages.sparkSession)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     records = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumns(
         {"payload_digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")}
@@ -337,7 +342,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     The digest of a response is computed from the payload as read.
     """
-    spark.dataSource.register(WarcSource)
+    register(spark)
 
     def id_of(urn: str) -> Column:
         return F.regexp_replace(urn, "^" + _PAGE, "").try_cast("long")
