@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.llm.words import SPACE_CLASS, split_words
+from smogline.operators.filtering import keep_where
 from smogline.operators.sizing import broadcast_if_small
 from smogline.session import scratch_path
 
@@ -234,4 +235,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str | None = None) ->
     """The documents that :func:`quality_report` keeps, with all their columns."""
     insults = learn_insults(docs, labels)
     cutoffs = choose_cutoffs(_measured_once(docs, stratum, insults), labels)
-    return judge(measure(docs, stratum, insults), cutoffs).where("kept").select("doc.*")
+    judged = judge(measure(docs, stratum, insults), cutoffs).select("doc", "kept")
+    return keep_where(judged, F.col("kept")).select("doc.*")
