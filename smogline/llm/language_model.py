@@ -25,6 +25,8 @@ from smogline.session import scratch_path
 
 #: Stand for the end of a text, and for what comes before its first word.
 _END, _START = np.uint64(1), np.uint64(2)
+#: Pairs are told apart by 56 bits, which saves a byte for each pair sent.
+_PAIR_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 #: Added to each count in the base score.
 ADDED_COUNT = 0.1
 #: Buckets of context frequency; the last holds all contexts seen 2**30 times or more.
@@ -90,7 +92,7 @@ def _pairs(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A hash for each token together with the one before it."""
     before = np.roll(tokens, 1)
     before[offsets[:-1]] = _START
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & _PAIR_BITS
 
 
 def _send(docs: pa.Table, buckets: int) -> pa.Table:
