@@ -42,23 +42,32 @@ def text_kind(text: Column) -> Column:
     )
 
 
-def parse_json(text: Column, kind: Column | None = None) -> Column:
-    """Parse JSON text into a VARIANT; null unless the text is one JSON value.
+_STRICT = {"allowSingleQuotes": "false"}
 
-    Spark's reader stops after the first value, so text with anything but
-    blanks after a closing bracket, brace or quote is refused here. ``kind``
-    may pass :func:`text_kind` of ``text`` when already computed.
+
+def parse_json(text: Column) -> Column:
+    """Parse JSON text into a VARIANT; null unless the text is exactly one JSON value.
+
+    Spark's reader stops after the first value. So the text is read as the
+    first of two elements of an array: anything after the value, such as a second
+    value or a stray bracket, breaks the array or changes its length.
     """
-    value = F.from_json(text, _VARIANT)
-    kind = text_kind(text) if kind is None else kind
-    last = F.regexp_extract(F.reverse(text), r"^\s*(\S)", 1)
-    complete = (
-        F.when(kind == "object", last == "}")
-        .when(kind == "array", last == "]")
-        .when(kind == "string", last == '"')
-        .otherwise(F.lit(True))
-    )
-    return F.when(complete, value)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), T.ArrayType(_VARIANT), _STRICT)
+    return _first_of_two(pair)
+
+
+def parse_json_array(text: Column) -> Column:
+    """The elements of a text that is exactly one JSON array, as ``array<variant>``; null for other texts.
+
+    Each element is a value of its own, so the array may exceed the largest VARIANT.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), T.ArrayType(T.ArrayType(_VARIANT)), _STRICT)
+    return _first_of_two(pair)
+
+
+def _first_of_two(pair: Column) -> Column:
+    """The first element of an array of two, else null; ``pair`` is computed once."""
+    return F.element_at(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)))), 1)
 
 
 def field(value: Column, path: str) -> Column:
@@ -137,9 +146,15 @@ def lax_long(value: Column, kind: Column | None = None, schema: Column | None =
     or a trimmed string of an optionally signed integer with an optional
     all-zero fraction. Null for anything else (``7.5``, ``"abc"``, NaN)."""
     kind = json_kind(value) if kind is None else kind
+    written = F.try_variant_get(value, "$", "string")
+    double = F.try_variant_get(value, "$", "double")
     exact = F.try_variant_get(value, "$", "decimal(38,18)")
+    # Written plainly, a number is an integer if its fraction is all zeros; with an
+    # exponent, if its double has none. Rounding first would turn 1e-20 into 0.
     from_number = F.when(
-        (exact == F.floor(exact)) & exact.between(-(2**63), 2**63 - 1), exact.cast("bigint")
+        written.rlike(_INTEGER_TEXT), F.regexp_extract(written, _INTEGER_TEXT, 1).try_cast("bigint")
+    ).when(
+        written.rlike("[eE]") & (double == F.floor(double)) & exact.between(-(2**63), 2**63 - 1), exact.cast("bigint")
     )
     if schema is not None:
         # ``schema`` (the value's schema_of_variant) lets JSON integers skip the decimal check.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 INSTANT_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:[.]([0-9]{1,9}))?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 _CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"

@@ -68,7 +68,7 @@ def with_parsed_body(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``doc_kind``, ``results``, ``results_kind`` and
     ``results_items`` (the results array, null unless it is one)."""
     parsed = responses.withColumn("_body_kind", text_kind(F.col("body")))
-    parsed = parsed.withColumn("doc", parse_json(F.col("body"), F.col("_body_kind")))
+    parsed = parsed.withColumn("doc", parse_json(F.col("body")))
     parsed = parsed.withColumn("doc_kind", F.when(F.col("doc").isNotNull(), F.col("_body_kind")))
     parsed = parsed.withColumn(
         "results", F.when(F.col("doc_kind") == "object", field(F.col("doc"), "$.results"))

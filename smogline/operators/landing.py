@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogline.functions.jsonvalue import as_array, field, json_kind, parse_json, strict_string, text_kind
+from smogline.functions.jsonvalue import field, json_kind, parse_json, parse_json_array, strict_string, text_kind
 from smogline.functions.jsonvalue import typed_double, typed_long
 from smogline.functions.timeparse import parse_instant, utc_date_text
 from smogline.operators.filtering import explode_positions, keep_where
@@ -27,8 +27,7 @@ def with_file_records(files: DataFrame) -> DataFrame:
     """
     if "records" in files.columns:
         return files
-    whole = parse_json(F.col("content"))
-    as_list = F.when(text_kind(F.col("content")) == "array", as_array(whole))
+    as_list = F.when(text_kind(F.col("content")) == "array", parse_json_array(F.col("content")))
     list_ok = as_list.isNotNull() & F.forall(as_list, lambda r: json_kind(r) == "object")
     lines = F.filter(F.split(F.col("content"), _LINE_BREAK), lambda s: F.trim(s) != "")
     parsed_lines = F.transform(lines, lambda s: parse_json(s))

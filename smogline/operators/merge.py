@@ -74,11 +74,6 @@ def first_landed(silver: DataFrame) -> DataFrame:
     return first_per_key(with_key(silver), SILVER_KEY, landing_order())
 
 
-#: A Gold row is filed under the UTC date of its reading or a station's local
-#: date, and a local calendar date is never more than one day from the UTC one.
-LOCAL_DATE_MARGIN_DAYS = 1
-
-
 def _day_ranges(days: Sequence[dt.date]) -> list[tuple[dt.date, dt.date]]:
     """Sorted days merged into [first, end) runs of consecutive days."""
     runs: list[tuple[dt.date, dt.date]] = []
@@ -90,35 +85,22 @@ def _day_ranges(days: Sequence[dt.date]) -> list[tuple[dt.date, dt.date]]:
     return runs
 
 
-def gold_rows_for_days(gold: DataFrame, days: Sequence[dt.date], margin_days: int = LOCAL_DATE_MARGIN_DAYS) -> DataFrame:
-    """Gold rows whose reading falls on one of ``days`` (UTC).
+def gold_rows_for_days(gold: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Gold rows whose reading falls on one of ``days`` (UTC), whatever date they are filed under.
 
-    Only partitions within ``margin_days`` of those days are listed and read
-    (a partition filter), and within them only rows whose instant lies on one
-    of the days (a filter on the key column, checked against row-group
-    statistics). Exact as long as no row is filed more than ``margin_days``
-    away from its UTC date.
+    The filter is on the reading's instant, which the scan checks against
+    row-group statistics, so files without such readings are skipped.
     """
     runs = _day_ranges(days)
     if not runs:
         return gold.limit(0)
-    partitions = sorted(
-        {d + dt.timedelta(days=k) for first, end in runs for d in _dates(first, end) for k in range(-margin_days, margin_days + 1)}
-    )
     on_days = F.lit(False)
     for first, end in runs:
         on_days = on_days | (
             (F.col("utc_timestamp") >= instant_literal(f"{first.isoformat()}T00:00:00Z"))
             & (F.col("utc_timestamp") < instant_literal(f"{end.isoformat()}T00:00:00Z"))
         )
-    return gold.where(F.col("ingest_date").isin(partitions)).where(on_days)
-
-
-def _dates(first: dt.date, end: dt.date):
-    day = first
-    while day < end:
-        yield day
-        day += dt.timedelta(days=1)
+    return gold.where(on_days)
 
 
 def unmatched(

@@ -59,6 +59,7 @@ def merge_silver(
     dedupe: bool = True,
     days: list | None = None,
     set_aside_path: str | None = None,
+    set_aside_mode: str = "errorifexists",
 ) -> MergeResult:
     """Insert-only merge of Silver rows into Gold at ``gold_path`` (created when missing).
 
@@ -68,7 +69,7 @@ def merge_silver(
     ``MERGE ... WHEN NOT MATCHED THEN INSERT`` does: a key landed twice is
     inserted twice and null keys are inserted on every run. ``days`` (the
     UTC dates of the source's readings, when known) limits the Gold read to
-    the partitions that can hold those readings. With ``dedupe``, rows set
+    readings of those dates. With ``dedupe``, rows set
     aside for a null key part are also written to ``set_aside_path`` (a new
     folder) when one is given.
     """
@@ -79,7 +80,7 @@ def merge_silver(
     if dedupe:
         result.set_aside = without_key(silver)
         if set_aside_path:
-            result.set_aside.write.mode("errorifexists").parquet(set_aside_path)
+            result.set_aside.write.mode(set_aside_mode).parquet(set_aside_path)
     return result
 
 
@@ -96,19 +97,19 @@ def backfill(
     first_date: str,
     last_date: str,
     as_of=DEFAULT_AS_OF,
+    set_aside_path: str | None = None,
 ) -> MergeResult:
     """Reload the event dates ``first_date``..``last_date`` (inclusive) into Gold, idempotently.
 
     Only Silver rows of those UTC dates are considered. They are matched
-    against every Gold row that can hold a reading of those dates: rows
-    filed under a station's local date sit at most one day away, so the
-    partitions from a day before to a day after the range are read, and
-    within them only rows whose instant lies in the range.
+    against every Gold row whose instant lies in the range, in whatever
+    partition it is filed. Rows set aside for a null key part are written to
+    ``set_aside_path`` when one is given.
     """
     in_range = silver.where(F.col("ingest_date").between(first_date, last_date))
     first, last = dt.date.fromisoformat(first_date), dt.date.fromisoformat(last_date)
     days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
-    return merge_silver(spark, in_range, gold_path, as_of, dedupe=True, days=days)
+    return merge_silver(spark, in_range, gold_path, as_of, dedupe=True, days=days, set_aside_path=set_aside_path)
 
 
 def replay_in_order(spark: SparkSession, landing: DataFrame, gold_path: str) -> MergeResult:

@@ -206,6 +206,10 @@ def silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_scan(spark: SparkSession, data_dir: str, name: str = "silver_staging") -> DataFrame:
     """Silver exposed as a table over its folder, all date partitions visible."""
     result = _rebuild_from_tables(spark, data_dir)
+    if not result.written:
+        return silver_rows(table(spark, data_dir, "landing_files").limit(0)).select(
+            *SILVER_COLUMNS[:-1], F.to_date("ingest_date").alias("ingest_date")
+        )
     table_name = f"{name}_{uuid.uuid4().hex[:12]}"
     staged = register_staging_table(spark, table_name, result.silver_path)
     return staged.select(*SILVER_COLUMNS)

@@ -17,6 +17,7 @@ from smogline.operators.landing import (
 from smogline.operators.merge import first_landed, to_gold, unmatched
 from smogline.plans._inputs import table
 from smogline.schema import SILVER_COLUMNS
+from smogline.session import scratch_path
 
 #: Default load stamp of merges run by the queries.
 DEFAULT_AS_OF = "2024-04-01T00:00:00Z"
@@ -29,8 +30,10 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every readable landed file, with a fixed schema."""
-    return bronze_records(_landing(spark, data_dir)).drop("landed_at")
+    """Every record of every readable landed file, with a fixed schema; corrupt files are listed aside by name."""
+    files = _landing(spark, data_dir)
+    corrupt_files(files).write.parquet(scratch_path(spark, "corrupt-files"))
+    return bronze_records(files).drop("landed_at")
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ responses (for instance as Parquet) before validating them.
 
 from __future__ import annotations
 
+import http.client
 import os
 import sys
 import time
@@ -47,7 +48,7 @@ class HttpTransport:
                 status, body = err.code, err.read().decode("utf-8", errors="replace")
                 if status != 429 and status < 500 or attempt == self.retries:
                     return status, body
-            except (urllib.error.URLError, TimeoutError):
+            except (OSError, http.client.HTTPException):  # also connections that the server drops
                 if attempt == self.retries:
                     return None, None
             time.sleep(2**attempt)

@@ -31,9 +31,20 @@ def write_silver(rows: DataFrame, path: str) -> bool:
     return True
 
 
-def append_silver(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to Silver at ``path`` (used by the incremental conversion)."""
+def append_silver(rows: DataFrame, path: str, staging: str | None = None) -> None:
+    """Add ``rows`` to Silver at ``path``, and make new partitions visible in the table ``staging``."""
     rows.select(*STORED_COLUMNS).write.mode("append").partitionBy("ingest_date").parquet(path)
+    if staging:
+        refresh_staging_table(rows.sparkSession, staging)
+
+
+def refresh_staging_table(spark: SparkSession, name: str) -> None:
+    """Make files and partitions written since the table was registered visible in it."""
+    try:
+        spark.catalog.recoverPartitions(name)
+    except AnalysisException:  # no partition has been written yet
+        pass
+    spark.catalog.refreshTable(name)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -47,11 +58,7 @@ def register_staging_table(spark: SparkSession, name: str, path: str) -> DataFra
     The partition value comes back as a DATE through partition inference.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-    try:
-        spark.catalog.recoverPartitions(name)
-    except AnalysisException:
-        pass
-    spark.catalog.refreshTable(name)
+    refresh_staging_table(spark, name)
     return spark.table(name).withColumn("ingest_date", F.col("ingest_date").cast("date"))
 
 

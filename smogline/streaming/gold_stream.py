@@ -4,8 +4,9 @@ Each micro-batch parses its files as the Silver rebuild does and merges
 them insert-only (one row per new key, earliest-landed file first). Files
 arrive oldest first, so a key seen in an earlier batch is already in Gold
 and is never inserted again. Re-running a batch after a failure inserts
-nothing twice: its keys are then in Gold. Corrupt files and unreadable
-timestamps are written per batch to the quarantine folder.
+nothing twice: its keys are then in Gold. Corrupt files, unreadable timestamps
+and rows with a null key part are written per batch to the quarantine folder,
+replacing what a failed attempt left there.
 """
 
 from __future__ import annotations
@@ -29,15 +30,18 @@ def merge_batch_into_gold(
     """Merge one batch of landed files into Gold; return the rows inserted."""
     landed = landed_rows(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        corrupt_of_landed(landed).write.mode("ignore").parquet(f"{quarantine_dir}/files/batch={batch_id}")
-        rejects_of_landed(landed).write.mode("ignore").parquet(f"{quarantine_dir}/timestamps/batch={batch_id}")
+        corrupt_of_landed(landed).write.mode("overwrite").parquet(f"{quarantine_dir}/files/batch={batch_id}")
+        rejects_of_landed(landed).write.mode("overwrite").parquet(f"{quarantine_dir}/timestamps/batch={batch_id}")
         rows = silver_of_landed(landed)
         # one small row per reading date in the batch
         days = [r[0] for r in rows.select(F.to_date("ingest_date")).distinct().collect()]
         if not days:
             return 0
         stamp = as_of or dt.datetime.now(dt.timezone.utc)
-        return merge_silver(spark, rows, gold_path, stamp, dedupe=True, days=days).count
+        aside = f"{quarantine_dir}/keys/batch={batch_id}"
+        return merge_silver(
+            spark, rows, gold_path, stamp, days=days, set_aside_path=aside, set_aside_mode="overwrite"
+        ).count
     finally:
         landed.unpersist()
 

@@ -5,8 +5,8 @@ response_id; ``configure`` keeps that state in RocksDB). Each micro-batch
 parses and checks its bodies once, then lands the accepted items as JSON
 Lines carrying their response_id and item position, and the rejected items
 and unusable bodies, with their reasons, as Parquet. Both outputs of a
-batch go to folders named after the batch id and are skipped when present,
-so a batch replayed after a failure writes nothing twice.
+batch go to folders named after the batch id. A batch replayed after a
+failure replaces them, whole or half-written, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def land_batch(batch: DataFrame, batch_id: int, bronze_dir: str, rejects_dir: st
     checked = checked_items(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lines = accepted_of_checked(checked).select(record_line(("response_id", "item_pos")).alias("value"))
-        lines.write.mode("ignore").text(f"{bronze_dir}/batch={batch_id}")
-        rejects_of_checked(checked).write.mode("ignore").parquet(f"{rejects_dir}/batch={batch_id}")
+        lines.write.mode("overwrite").text(f"{bronze_dir}/batch={batch_id}")
+        rejects_of_checked(checked).write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
     finally:
         checked.unpersist()
 

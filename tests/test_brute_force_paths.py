@@ -25,7 +25,7 @@ _TS = re.compile(
 def py_instant(text):
     if text is None:
         return None
-    m = _TS.match(text)
+    m = _TS.fullmatch(text)
     if not m:
         return None
     y, mo, d, h, mi, s, frac, zone = m.groups()

@@ -112,21 +112,22 @@ def test_backfill_sees_rows_filed_under_a_local_date(spark, capsys):
     assert [r["measurement_value"] for r in result.inserted.collect()] == [8.0]
 
 
-def test_day_pruned_gold_read_lists_only_nearby_partitions(spark, capsys):
+def test_gold_is_matched_wherever_a_reading_is_filed(spark, capsys):
     from smogline.operators.merge import gold_rows_for_days
 
-    gold = scratch_path(spark, "gold-pruned")
-    rows = [
-        (1, 1, 1.0, dt.datetime(2024, 2, d, 12, tzinfo=UTC), None, None, dt.date(2024, 2, d), dt.datetime(2024, 3, 1, tzinfo=UTC))
-        for d in range(1, 20)
-    ]
+    gold = scratch_path(spark, "gold-misfiled")
+    loaded = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    filed = [(1, dt.date(2024, 2, 10)), (2, dt.date(2024, 2, 3)), (3, None)]
+    rows = [(1, i, 1.0, dt.datetime(2024, 2, 10, 12, tzinfo=UTC), None, None, date, loaded) for i, date in filed]
+    rows += [(1, 9, 1.0, dt.datetime(2024, 2, 11, 12, tzinfo=UTC), None, None, dt.date(2024, 2, 11), loaded)]
     write_gold(spark.createDataFrame(rows, GOLD_SCHEMA), gold)
     picked = gold_rows_for_days(read_gold(spark, gold), [dt.date(2024, 2, 10)])
     picked.explain(mode="formatted")
-    text = capsys.readouterr().out
-    assert "IN (2024-02-09,2024-02-10,2024-02-11)" in text
-    assert "GreaterThanOrEqual(utc_timestamp,2024-02-10" in text
-    assert [r["ingest_date"] for r in picked.collect()] == [dt.date(2024, 2, 10)]
+    assert "GreaterThanOrEqual(utc_timestamp,2024-02-10" in capsys.readouterr().out
+    assert sorted(r["sensor_id"] for r in picked.collect()) == [1, 2, 3]
+    landing = _landing(spark, [[(1, i, "7.0", "2024-02-10T12:00:00Z") for i in (1, 2, 3, 4)]])
+    result = gold_jobs.backfill(spark, silver_rows(landing), gold, "2024-02-10", "2024-02-10", AS_OF)
+    assert [r["sensor_id"] for r in result.inserted.collect()] == [4]
 
 
 def test_null_keys_are_set_aside(spark):
