@@ -5,12 +5,14 @@ import os
 import duckdb
 import pytest
 
-from smogline.plans import serving, stations
+from smogline.plans import serving, stations, upkeep
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 
-TABLES = ["sites", "site_sensors", "api_responses", "landing_files", "gold_readings"]
+TABLES = ["sites", "site_sensors", "api_responses", "landing_files", "gold_readings", "reporting_intervals"]
 
 CASES = {
+    "station_daily_job": (upkeep.station_daily_job, upkeep.STATION_DAILY_JOB_SQL),
+    "sensor_coverage": (upkeep.sensor_coverage, upkeep.SENSOR_COVERAGE_SQL),
     "radius_filter": (stations.radius_filter, stations.RADIUS_FILTER_SQL),
     "station_ids": (stations.station_ids, stations.STATION_IDS_SQL),
     "station_scan": (stations.station_scan, stations.STATION_SCAN_SQL),
