@@ -15,6 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogline.llm.sampling import bounded_sample
 from smogline.llm.words import SPACE_CLASS, split_words
 from smogline.operators.filtering import keep_where
 from smogline.operators.sizing import broadcast_if_small
@@ -131,12 +132,8 @@ def learn_insults(docs: DataFrame, labels: DataFrame) -> list[str]:
     Reads at most ``INSULT_SAMPLE`` labelled documents and returns at most
     ``MAX_INSULTS`` words. Near copies count once.
     """
-    sample = (
-        labels.where((_half("doc_id") == 0) & F.col("toxic").isNotNull())
-        .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
-        .limit(INSULT_SAMPLE)
-        .select(F.col("doc_id"), (F.col("toxic") > 0).alias("toxic"))
-    )
+    teaching = labels.where((_half("doc_id") == 0) & F.col("toxic").isNotNull())
+    sample = bounded_sample(teaching, "doc_id", INSULT_SAMPLE).select("doc_id", (F.col("toxic") > 0).alias("toxic"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
     read = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", words.alias("words"))
     kin = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
