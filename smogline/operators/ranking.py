@@ -28,6 +28,8 @@ from smogline.operators.sizing import broadcast_if_small
 from smogline.session import pin
 
 _SLICE, _INDEX = "_slice", "_slice_index"
+#: Parts in which a group's first rows are chosen before they meet.
+_BUCKET, _BUCKETS = "_bucket", 32
 _ROWS_PER_SLICE_BITS = 33  # monotonically_increasing_id keeps the slice above bit 33
 
 
@@ -57,9 +59,14 @@ def number_in_order(
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int, pos_col: str = "pos") -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered 1..n.
 
-    Planned as a window group limit: each task keeps only its own top ``n``
-    per group before the shuffle, so a hot group moves at most ``n`` rows per
-    task.
+    Each group is first cut into buckets by a hash of its rows, of which each
+    keeps its own first ``n``; only those meet to be ranked. Both steps are planned
+    with a window group limit, so tasks also drop rows before they are
+    shuffled. A hot group therefore is never gathered whole.
     """
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn(pos_col, F.row_number().over(w)).where(F.col(pos_col) <= n)
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(_BUCKETS))
+    within = Window.partitionBy(*group_cols, _BUCKET).orderBy(*order)
+    first = df.withColumn(_BUCKET, bucket).withColumn(pos_col, F.row_number().over(within))
+    overall = Window.partitionBy(*group_cols).orderBy(*order)
+    kept = first.where(F.col(pos_col) <= n).drop(_BUCKET, pos_col)
+    return kept.withColumn(pos_col, F.row_number().over(overall)).where(F.col(pos_col) <= n)

@@ -177,9 +177,14 @@ def full_refresh(
     )
     rejects_of_checked(checked).write.mode("errorifexists").parquet(f"{quarantine_root}/items")
     batch = write_batch(accepted.select(*BRONZE_COLUMNS), bronze_root, label)
+    landed = read_landing(spark, bronze_root)
+    if batch:
+        # The batch just written has a record per line; other files may be arrays.
+        others = landed.where(~F.col("file_name").contains(f"/{batch.rstrip('/').rpartition('/')[2]}/"))
+        landed = read_landing(spark, batch, by_line=True).unionByName(others)
     silver = rebuild_silver(
         spark,
-        read_landing(spark, bronze_root),
+        landed,
         silver_path,
         f"{quarantine_root}/files",
         f"{quarantine_root}/timestamps",

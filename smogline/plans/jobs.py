@@ -50,7 +50,7 @@ def batch_label(spark: SparkSession, as_of) -> str:
 
 def read_batch(spark: SparkSession, batch_path: str) -> DataFrame:
     """A landed batch read back as flat records (absent coordinates as nulls)."""
-    return bronze_records(read_landing(spark, batch_path)).select(*BRONZE_COLUMNS)
+    return bronze_records(read_landing(spark, batch_path, by_line=True)).select(*BRONZE_COLUMNS)
 
 
 # ---------------------------------------------------------------- ingest

@@ -17,6 +17,8 @@ REQUIRED_CONF = {
 
 #: Settings that help at scale but that a caller may override.
 DEFAULT_CONF = {
+    # Tasks keep only the first rows of each group before a shuffle, whatever number is asked for.
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -52,15 +52,17 @@ def write_batch(records: DataFrame, bronze_root: str, label: str) -> str | None:
     return target
 
 
-def read_landing(spark: SparkSession, bronze_root: str) -> DataFrame:
+def read_landing(spark: SparkSession, bronze_root: str, by_line: bool = False) -> DataFrame:
     """Every file under ``bronze_root`` as (file_name, landed_at, content).
 
-    ``landed_at`` is the file's modification time. A missing or empty root is
+    ``landed_at`` is the file's modification time. Batches written here hold one
+    record per line: with ``by_line`` each line is a row, so that large files are
+    read in parts. Files from elsewhere may be arrays and are read whole. A missing or empty root is
     no input, not an error.
     """
     try:
         files = (
-            spark.read.option("wholetext", True)
+            spark.read.option("wholetext", not by_line)
             .option("recursiveFileLookup", True)
             .text(bronze_root)
         )

@@ -49,8 +49,9 @@ def test_newest_rows_is_a_top_n(spark, sf001, capsys):
 
 
 def test_history_limit_reduces_before_the_shuffle(spark, sf001, capsys):
-    text = plan_text(serving.history_limit(spark, sf001), capsys)
-    assert text.count("WindowGroupLimit") >= 2
+    for n in (1000, 1001):
+        text = plan_text(serving.history_limit(spark, sf001, n), capsys)
+        assert text.count("WindowGroupLimit") >= 4 and text.count("_bucket") > 0
 
 
 def test_lookback_filter_reaches_the_scan(spark, sf001, capsys):
