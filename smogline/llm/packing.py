@@ -82,11 +82,9 @@ class LexicalIndex:
         parts = [slice(self.lists[t], self.lists[int(t) + 1]) for t in query]
         owners = np.concatenate([self.owners[p] for p in parts])
         weights = np.concatenate([self.weights[p] for p in parts])
-        open_ = self.unused[owners]
-        if not open_.any():
-            return None
-        found, which = np.unique(owners[open_], return_inverse=True)
-        return int(found[np.argmax(np.bincount(which, weights[open_]))])
+        scores = np.bincount(owners, weights, len(self.unused)) * self.unused
+        best = int(scores.argmax())
+        return best if scores[best] > 0 else None
 
 
 def arrange(documents: list[np.ndarray]) -> list[int]:
@@ -134,7 +132,11 @@ def pack_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 def _pack(shard: pa.Table, path: str) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     encode = _encoder(path).encode_ordinary
-    documents = [np.array([*encode(text.as_py()), END_ID], np.uint32) for text in as_one_array(shard["text"])]
+    documents = []
+    for text in as_one_array(shard["text"]):
+        ids = encode(text.as_py())
+        ids.append(END_ID)
+        documents.append(np.array(ids, np.uint32))
     order = np.array(arrange(documents))
     sizes = np.array([len(d) for d in documents], np.int64)
     begins = np.concatenate(([0], np.cumsum(sizes[order])))
