@@ -209,8 +209,12 @@ def checked_items(responses: DataFrame, keep: list[str] | None = None) -> DataFr
 
 def accepted_of_checked(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Accepted items of :func:`checked_items`, flattened to the Bronze record."""
-    keep = keep or ["response_id"]
-    flat = keep_where(checked, F.col("reason").isNull()).select(
+    return once_per_item(flat_records(checked, keep or ["response_id"]))
+
+
+def flat_records(checked: DataFrame, keep: list[str]) -> DataFrame:
+    """As :func:`accepted_of_checked`, for responses that are known to be stored once."""
+    return keep_where(checked, F.col("reason").isNull()).select(
         *keep,
         "item_pos",
         "location_id",
@@ -220,7 +224,6 @@ def accepted_of_checked(checked: DataFrame, keep: list[str] | None = None) -> Da
         "latitude",
         "longitude",
     )
-    return once_per_item(flat)
 
 
 def rejects_of_checked(checked: DataFrame) -> DataFrame:

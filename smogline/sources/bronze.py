@@ -52,6 +52,17 @@ def write_batch(records: DataFrame, bronze_root: str, label: str) -> str | None:
     return target
 
 
+def batch_exists(spark: SparkSession, bronze_root: str, label: str) -> bool:
+    """Whether a batch ``label`` has been landed."""
+    try:
+        spark.read.text(batch_dir(bronze_root, label))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
+
+
 def read_landing(spark: SparkSession, bronze_root: str, by_line: bool = False) -> DataFrame:
     """Every file under ``bronze_root`` as (file_name, landed_at, content).
 

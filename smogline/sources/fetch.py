@@ -5,7 +5,7 @@ many run at once; each task asks a *transport* for one URL at a time and
 keeps the status and body, so a failed or throttled station is a row, not
 an aborted run. The transport is any picklable object with
 ``get(url) -> (status | None, body | None)``: :class:`HttpTransport` talks
-to the API, and a file-backed transport can serve saved responses.
+to the API, and :class:`SavedTransport` replays saved answers.
 
 Task retries and repeated actions repeat requests, so save the fetched
 responses (for instance as Parquet) before validating them.
@@ -19,11 +19,16 @@ import sys
 import time
 import urllib.error
 import urllib.request
+import zlib
 
+import pyarrow.fs
+from pyarrow.dataset import dataset, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FETCH_SCHEMA = "location_id long, url string, status int, body string, fetched_at timestamp"
+#: Folders over which saved answers are spread by a checksum of their URL.
+_URL_BUCKETS = 64
 
 
 class HttpTransport:
@@ -55,22 +60,34 @@ class HttpTransport:
         return None, None
 
 
-class FolderTransport:
-    """Serves saved responses from a folder: ``<folder>/<last two URL path parts>.json``.
+def save_answers(answers: DataFrame, folder: str) -> None:
+    """Write answers (url, status, body) so that :class:`SavedTransport` can replay them."""
+    bucket = F.crc32(F.col("url").cast("binary")) % _URL_BUCKETS
+    (
+        answers.select("url", "status", "body", bucket.cast("int").alias("bucket"))
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "url")
+        .write.partitionBy("bucket")
+        .parquet(folder)
+    )
 
-    A missing file answers 404. Useful to replay a fetch without a network.
+
+class SavedTransport:
+    """Replays answers written by :func:`save_answers` to a folder that all executors reach.
+
+    A request without a saved answer gets ``missing``, a (status, body).
     """
 
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:") :] if folder.startswith("file:") else folder
+    def __init__(self, folder: str, missing: tuple[int | None, str | None] = (404, "")):
+        self.folder, self.missing = folder, missing
 
     def get(self, url: str):
-        parts = url.rstrip("/").split("/")
-        path = os.path.join(self.folder, f"{parts[-2]}_{parts[-1]}.json")
-        if not os.path.exists(path):
-            return 404, ""
-        with open(path, encoding="utf-8") as f:
-            return 200, f.read()
+        files, root = pyarrow.fs.FileSystem.from_uri(self.folder)
+        path = f"{root}/bucket={zlib.crc32(url.encode()) % _URL_BUCKETS}"
+        if files.get_file_info(path).type == pyarrow.fs.FileType.NotFound:
+            return self.missing
+        saved = dataset(path, filesystem=files, format="parquet").to_table(["status", "body"], filter=field("url") == url)
+        return tuple(saved.slice(0, 1).to_pylist()[0].values()) if saved.num_rows else self.missing
 
 
 def _ship_with_tasks(transport) -> None:
@@ -102,3 +119,19 @@ def fetch(requests: DataFrame, transport, parallelism: int = 8) -> DataFrame:
     _ship_with_tasks(transport)
     spread = requests.select("location_id", "url").repartition(parallelism)
     return spread.mapInPandas(run, FETCH_SCHEMA).withColumn("status", F.col("status").cast("int"))
+
+
+def save_responses(fetched: DataFrame, endpoint: str, path: str) -> DataFrame:
+    """Write fetched answers, failures included, in the layout of saved API responses; read them back.
+
+    ``response_id`` is unique within ``path``.
+    """
+    fetched.select(
+        F.monotonically_increasing_id().alias("response_id"),
+        "location_id",
+        F.lit(endpoint).alias("endpoint"),
+        F.col("fetched_at").alias("requested_at"),
+        "status",
+        "body",
+    ).write.parquet(path)
+    return fetched.sparkSession.read.parquet(path)
