@@ -60,6 +60,7 @@ def merge_silver(
     days: list | None = None,
     set_aside_path: str | None = None,
     set_aside_mode: str = "errorifexists",
+    archive: DataFrame | None = None,
 ) -> MergeResult:
     """Insert-only merge of Silver rows into Gold at ``gold_path`` (created when missing).
 
@@ -71,23 +72,36 @@ def merge_silver(
     UTC dates of the source's readings, when known) limits the Gold read to
     readings of those dates. With ``dedupe``, rows set
     aside for a null key part are also written to ``set_aside_path`` (a new
-    folder) when one is given.
+    folder) when one is given. ``archive`` holds further Gold rows, which are
+    matched but never written.
     """
     configure(spark)
     create_gold(spark, gold_path)
-    gold = read_gold(spark, gold_path)
-    result = _append_pinned(insertable(silver, gold, as_of, dedupe, days), gold_path)
-    if dedupe:
-        result.set_aside = without_key(silver)
-        if set_aside_path:
-            result.set_aside.write.mode(set_aside_mode).parquet(set_aside_path)
+    gold = _with_archive(read_gold(spark, gold_path), archive)
+    if not (dedupe and set_aside_path):
+        result = _append_pinned(insertable(silver, gold, as_of, dedupe, days), gold_path)
+        result.set_aside = without_key(silver) if dedupe else None
+        return result
+    rows = silver.persist(StorageLevel.MEMORY_AND_DISK)  # read twice below, parsed once
+    try:
+        result = _append_pinned(insertable(rows, gold, as_of, dedupe, days), gold_path)
+        without_key(rows).write.mode(set_aside_mode).parquet(set_aside_path)
+    finally:
+        rows.unpersist()
+    result.set_aside = spark.read.schema(silver.schema).parquet(set_aside_path)
     return result
 
 
-def merge_and_read(spark: SparkSession, silver: DataFrame, gold_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _with_archive(gold: DataFrame, archive: DataFrame | None) -> DataFrame:
+    return gold if archive is None else archive.select(*gold.columns).unionByName(gold)
+
+
+def merge_and_read(
+    spark: SparkSession, silver: DataFrame, gold_path: str, as_of=DEFAULT_AS_OF, archive: DataFrame | None = None
+) -> DataFrame:
     """The plain insert-only merge (every unmatched row inserted), returning the whole Gold afterwards."""
-    merge_silver(spark, silver, gold_path, as_of, dedupe=False)
-    return read_gold(spark, gold_path)
+    merge_silver(spark, silver, gold_path, as_of, dedupe=False, archive=archive)
+    return _with_archive(read_gold(spark, gold_path), archive)
 
 
 def backfill(
@@ -98,6 +112,7 @@ def backfill(
     last_date: str,
     as_of=DEFAULT_AS_OF,
     set_aside_path: str | None = None,
+    archive: DataFrame | None = None,
 ) -> MergeResult:
     """Reload the event dates ``first_date``..``last_date`` (inclusive) into Gold, idempotently.
 
@@ -109,10 +124,14 @@ def backfill(
     in_range = silver.where(F.col("ingest_date").between(first_date, last_date))
     first, last = dt.date.fromisoformat(first_date), dt.date.fromisoformat(last_date)
     days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
-    return merge_silver(spark, in_range, gold_path, as_of, dedupe=True, days=days, set_aside_path=set_aside_path)
+    return merge_silver(
+        spark, in_range, gold_path, as_of, dedupe=True, days=days, set_aside_path=set_aside_path, archive=archive
+    )
 
 
-def replay_in_order(spark: SparkSession, landing: DataFrame, gold_path: str) -> MergeResult:
+def replay_in_order(
+    spark: SparkSession, landing: DataFrame, gold_path: str, archive: DataFrame | None = None
+) -> MergeResult:
     """Merge landed files into Gold one after another in landing order, in one pass.
 
     A record is inserted when no Gold row and no earlier file has its key:
@@ -134,7 +153,8 @@ def replay_in_order(spark: SparkSession, landing: DataFrame, gold_path: str) ->
         # key held by very many files instead of sending all its copies to one task.
         first_file = keyed.groupBy(*SILVER_KEY).agg(F.min(file_order).alias("_first_file"))
         in_first = keyed.join(first_file, SILVER_KEY).where(file_order == F.col("_first_file"))
-        fresh = unmatched(in_first.select(*rows.columns), read_gold(spark, gold_path))
+        gold = _with_archive(read_gold(spark, gold_path), archive)
+        fresh = unmatched(in_first.select(*rows.columns), gold)
         inserted = fresh.unionByName(without_key(rows))
         stamped = to_gold(inserted, DEFAULT_AS_OF, keep=("landed_at",)).withColumn(
             "last_updated", F.col("landed_at")
@@ -160,6 +180,7 @@ def full_refresh(
     quarantine_root: str,
     label: str,
     as_of=DEFAULT_AS_OF,
+    archive: DataFrame | None = None,
 ) -> RefreshResult:
     """Run the chain once from saved responses: validate, land, rebuild Silver, merge into Gold.
 
@@ -193,5 +214,5 @@ def full_refresh(
     order = [F.col("requested_at"), F.col("response_id"), F.col("item_pos")]
     source = first_per_key(with_key(readable), SILVER_KEY, order)
     create_gold(spark, gold_path)
-    new = to_gold(unmatched(source, read_gold(spark, gold_path)), as_of)
+    new = to_gold(unmatched(source, _with_archive(read_gold(spark, gold_path), archive)), as_of)
     return RefreshResult(batch, silver.written, _append_pinned(new, gold_path))

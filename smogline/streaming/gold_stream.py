@@ -25,7 +25,13 @@ from smogline.sources.gold import create_gold
 from smogline.streaming.sources import landed_files
 
 def merge_batch_into_gold(
-    spark: SparkSession, files: DataFrame, batch_id: int, gold_path: str, quarantine_dir: str, as_of=None
+    spark: SparkSession,
+    files: DataFrame,
+    batch_id: int,
+    gold_path: str,
+    quarantine_dir: str,
+    as_of=None,
+    archive: DataFrame | None = None,
 ) -> int:
     """Merge one batch of landed files into Gold; return the rows inserted."""
     landed = landed_rows(files).persist(StorageLevel.MEMORY_AND_DISK)
@@ -40,7 +46,7 @@ def merge_batch_into_gold(
         stamp = as_of or dt.datetime.now(dt.timezone.utc)
         aside = f"{quarantine_dir}/keys/batch={batch_id}"
         return merge_silver(
-            spark, rows, gold_path, stamp, days=days, set_aside_path=aside, set_aside_mode="overwrite"
+            spark, rows, gold_path, stamp, days=days, set_aside_path=aside, set_aside_mode="overwrite", archive=archive
         ).count
     finally:
         landed.unpersist()
@@ -48,25 +54,30 @@ def merge_batch_into_gold(
 
 def start_gold_stream(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     gold_path: str,
     checkpoint_dir: str,
     quarantine_dir: str,
     as_of=None,
     files_per_batch: int = 1000,
     available_now: bool = True,
+    archive: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start merging files landing under ``landing_dir`` into Gold at ``gold_path``.
+    """Start merging landed files into Gold at ``gold_path``.
+
+    ``landing`` is the folder in which files land, or a stream of their
+    file_name, landed_at and content whose batches follow landed_at.
+    ``archive`` holds further Gold rows, which are matched but never written.
 
     ``as_of`` fixes every load stamp (otherwise each batch's load time).
     With ``available_now`` the query processes what has landed and stops.
     """
     configure(spark)
     create_gold(spark, gold_path)
-    stream = landed_files(spark, landing_dir, files_per_batch)
+    stream = landed_files(spark, landing, files_per_batch) if isinstance(landing, str) else landing
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch_into_gold(spark, batch, batch_id, gold_path, quarantine_dir, as_of)
+        merge_batch_into_gold(spark, batch, batch_id, gold_path, quarantine_dir, as_of, archive)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -18,16 +18,20 @@ from smogline.streaming.sources import landed_files
 
 def start_silver_stream(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str | DataFrame,
     silver_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
     files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start appending Silver rows (and quarantining corrupt files) as files land."""
+    """Start appending Silver rows (and quarantining corrupt files) as files land.
+
+    ``landing`` is the folder in which they land, or a stream of their
+    file_name, landed_at and content.
+    """
     configure(spark)
-    files = landed_files(spark, landing_dir, files_per_batch)
+    files = landed_files(spark, landing, files_per_batch) if isinstance(landing, str) else landing
     rows = silver_rows(files).select(*[f.name for f in SILVER_STORED_SCHEMA.fields])
 
     def start(df: DataFrame, path: str, name: str, partition: list[str]) -> StreamingQuery:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogline.schema import LANDING_SCHEMA
+
 #: Saved API responses as stored.
 RESPONSES_SCHEMA = T.StructType(
     [
@@ -39,6 +41,17 @@ def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
     )
 
 
+def landed_rows_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The same stream from a Parquet table that holds landed files as rows and is appended to in landing order.
+
+    All rows appended since the last run make one batch, since the order
+    within an append isn't kept.
+    """
+    return (
+        spark.readStream.schema(LANDING_SCHEMA).option("maxFileAge", _MAX_FILE_AGE).parquet(table_dir)
+    )
+
+
 def saved_responses(spark: SparkSession, responses_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Saved API responses (Parquet files) as a stream, oldest file first."""
     return (
