@@ -162,7 +162,7 @@ def coerce_items(items: DataFrame) -> DataFrame:
     stage = stage.withColumns(
         {
             "reason": reason,
-            "has_coordinates": coords_object,
+            "has_coordinates": F.coalesce(coords_object, F.lit(False)),
         }
     ).withColumn("accepted", F.col("reason").isNull())
     return stage.drop(
