@@ -1,17 +1,21 @@
 """Packing documents into training sequences next to related ones.
 
-Documents are dealt into shards of bounded size. Each shard has an inverted
-index of its documents with BM25 weights. A seed document starts a sequence;
-while there is room, the index returns the unused neighbour that scores best for
-the document placed last, and a document that exceeds the room goes on in the
-next sequence. So all sequences are full but for the shard's last tokens,
-which are cut into sequences whose lengths are powers of two.
+Documents are dealt into shards of about equal size by min-hashes of their
+terms, in which rare terms weigh more, so that related documents mostly share a
+shard; a group larger than a shard is split. Each shard has an inverted
+index of its documents with BM25 weights, for which terms are counted in the
+whole corpus. A seed document starts a sequence; while there is room, the index
+returns the unused neighbour that scores best for the document placed last, and
+a document that exceeds the room goes on in the next sequence. So all sequences
+are full but for the shard's last tokens, which are cut into sequences whose
+lengths are powers of two.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +23,20 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogline.llm.exchange import count_blocks
-from smogline.llm.words import as_one_array
+from smogline.llm.words import as_one_array, mix
+from smogline.session import scratch_path
 
 SEQUENCE_TOKENS = 2048
 #: Id that closes each document.
 END_ID = 1
-#: Bytes of text in a shard, which bounds the index and the memory of its task.
-SHARD_BYTES = 12_000_000
+#: Tokens in a shard, about 12 MB of text, which bounds the index and the memory of its task.
+SHARD_TOKENS = 5_000_000
+#: Documents sampled to cut the corpus into shards: for each shard, and at most.
+_SAMPLED_PER_SHARD, _MOST_SAMPLED = 500, 200_000
+#: Token ids are told apart by their lowest 16 bits when documents are compared.
+_TERMS = 1 << 16
+#: Min-hashes that place a document, the bits kept of each, and random bits that split large groups.
+_HASHES, _HASH_BITS, _RANDOM_BITS = 3, 12, 16
 #: The usual BM25 settings, and the number of a document's terms that make its query.
 _K1, _B, QUERY_TERMS = 1.2, 0.75, 12
 #: Splits text before byte pairs are merged, as the vocabulary was built.
@@ -46,10 +56,33 @@ def _encoder(path: str) -> tiktoken.Encoding:
     return _ENCODERS[path]
 
 
+@dataclass
+class TermCounts:
+    """How many documents and tokens a corpus has, and how many documents hold each term."""
+
+    documents: int
+    tokens: int
+    found_in: np.ndarray
+
+    @property
+    def rarity(self) -> np.ndarray:
+        return np.log1p((self.documents - self.found_in + 0.5) / (self.found_in + 0.5)).astype(np.float32)
+
+
+def count_terms(documents: list[np.ndarray]) -> TermCounts:
+    found_in, last = np.zeros(_TERMS, np.int64), np.zeros(_TERMS, np.int64)
+    places = np.arange(max(map(len, documents), default=0))
+    for ids in documents:
+        terms, place = ids.astype(np.uint16), places[: len(ids)]
+        last[terms] = place
+        found_in[terms[last[terms] == place]] += 1
+    return TermCounts(len(documents), sum(map(len, documents)), found_in)
+
+
 class LexicalIndex:
     """An inverted index over token ids that finds the best unused document for another one."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], corpus: TermCounts):
         n = len(documents)
         lengths = np.array([len(d) for d in documents], np.float32)
         terms, counts, sizes = [], [], []
@@ -63,9 +96,9 @@ class LexicalIndex:
         self.terms = np.concatenate(terms)
         count = np.concatenate(counts).astype(np.float32)
         owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
-        found_in = np.bincount(self.terms, minlength=1 << 16)
-        self.rarity = np.log1p((n - found_in + 0.5) / (found_in + 0.5)).astype(np.float32)
-        norm = _K1 * (1 - _B + _B * lengths / lengths.mean())
+        found_in = np.bincount(self.terms, minlength=_TERMS)
+        self.rarity = corpus.rarity
+        norm = _K1 * (1 - _B + _B * lengths / np.float32(corpus.tokens / corpus.documents))
         weight = self.rarity[self.terms] * count * (_K1 + 1) / (count + norm[owner])
         order = np.argsort(self.terms, kind="stable")
         self.owners, self.weights = owner[order], weight[order]
@@ -87,9 +120,12 @@ class LexicalIndex:
         return best if scores[best] > 0 else None
 
 
-def arrange(documents: list[np.ndarray]) -> list[int]:
-    """An order of the documents in which each is followed by its best unused neighbour."""
-    index, order, seed = LexicalIndex(documents), [], 0
+def arrange(documents: list[np.ndarray], corpus: TermCounts | None = None) -> list[int]:
+    """An order of the documents in which each is followed by its best unused neighbour.
+
+    ``corpus`` tells how rare terms are, by default among ``documents`` alone.
+    """
+    index, order, seed = LexicalIndex(documents, corpus or count_terms(documents)), [], 0
     current = None
     while len(order) < len(documents):
         if current is not None:
@@ -120,24 +156,112 @@ def pack_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     sequence) and ids (32-bit little-endian). A null text is empty and consists of
     the end id. Repeated rows are documents of their own.
     """
-    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    shards = count_blocks(docs, block_bytes=SHARD_BYTES)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(shards)).cast("int").alias("shard"), "doc_id", "text"
-    )
-    return dealt.groupBy("shard").applyInArrow(lambda shard: _pack(shard, path), _PIECES.format(kind))
-
-
-def _pack(shard: pa.Table, path: str) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    encode = _encoder(path).encode_ordinary
-    documents = []
-    for text in as_one_array(shard["text"]):
-        ids = encode(text.as_py())
-        ids.append(END_ID)
-        documents.append(np.array(ids, np.uint32))
-    order = np.array(arrange(documents))
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    path = scratch_path(spark, "tokens")
+    docs.select("doc_id", F.xxhash64("doc_id").alias("id_hash"), "text").mapInArrow(
+        lambda batches: _tokenise(batches, ranks), f"doc_id {kind}, id_hash long, length long, ids binary"
+    ).write.parquet(path)
+    tokens = spark.read.parquet(path)
+    corpus = _count_corpus(tokens)
+    shards = max(1, -(-corpus.tokens // SHARD_TOKENS))
+    places, shares = _sample_places(tokens, corpus, shards)
+
+    def deal(batches):
+        for batch in batches:
+            share = np.interp(_places(batch, corpus.rarity), places, shares)
+            shard = pa.array(np.minimum(share * shards, shards - 1).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([shard, batch["doc_id"], batch["length"], batch["ids"]], ["shard", "doc_id", "length", "ids"])
+
+    dealt = tokens.mapInArrow(deal, f"shard int, doc_id {kind}, length long, ids binary")
+    return dealt.groupBy("shard").applyInArrow(lambda shard: _pack(shard, corpus), _PIECES.format(kind))
+
+
+def _tokenise(batches, ranks: str):
+    """The token ids of every text, in two bytes each if the vocabulary allows."""
+    encoder = _encoder(ranks)
+    kind = "<u2" if encoder.n_vocab <= 1 << 16 else "<u4"
+    for batch in batches:
+        lengths, packed = [], []
+        for text in as_one_array(batch["text"]):
+            ids = encoder.encode_ordinary(text.as_py())
+            ids.append(END_ID)
+            lengths.append(len(ids))
+            packed.append(np.array(ids, kind).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["id_hash"], pa.array(lengths, pa.int64()), pa.array(packed, pa.binary())],
+            ["doc_id", "id_hash", "length", "ids"],
+        )
+
+
+def _read_ids(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    """The token ids of each row that :func:`_tokenise` made."""
+    return [
+        np.frombuffer(ids, "<u2" if len(ids) == 2 * length else "<u4")
+        for ids, length in zip(rows["ids"].to_pylist(), rows["length"].to_pylist())
+    ]
+
+
+def _count_corpus(tokens: DataFrame) -> TermCounts:
+    def count(batches):
+        found_in = np.zeros(_TERMS, np.int64)
+        for batch in batches:
+            found_in += count_terms(_read_ids(batch)).found_in
+        terms = np.flatnonzero(found_in)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found_in[terms])], ["term", "found_in"])
+
+    documents, total = tokens.agg(F.count(F.lit(1)), F.sum("length")).first()
+    found_in = np.zeros(_TERMS, np.int64)
+    counted = tokens.select("length", "ids").mapInArrow(count, "term long, found_in long")
+    for term, n in counted.groupBy("term").agg(F.sum("found_in")).collect():
+        found_in[term] = n
+    return TermCounts(documents, total or 0, found_in)
+
+
+def _places(rows: pa.RecordBatch, rarity: np.ndarray) -> np.ndarray:
+    """A number for each document that is close for those that share rare terms.
+
+    Its highest bits come from min-hashes that pick a term with a chance in
+    proportion to its rarity, the lowest from the document's id.
+    """
+    documents = _read_ids(rows)
+    if not documents:
+        return np.empty(0, np.int64)
+    terms = np.concatenate(documents).astype(np.uint16)
+    begins = np.cumsum([0] + [len(d) for d in documents[:-1]])
+    place = np.zeros(len(documents), np.uint64)
+    for seed in range(_HASHES):
+        draws = -np.log(np.random.default_rng(seed).uniform(1e-12, 1, _TERMS)) / np.maximum(rarity, 1e-6)
+        least = np.minimum.reduceat(draws.astype(np.float32)[terms], begins)
+        place = place << np.uint64(_HASH_BITS) | mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(64 - _HASH_BITS)
+    random = rows["id_hash"].to_numpy().view(np.uint64) >> np.uint64(64 - _RANDOM_BITS)
+    return (place << np.uint64(_RANDOM_BITS) | random).astype(np.int64)
+
+
+def _sample_places(tokens: DataFrame, corpus: TermCounts, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of sampled documents in order, and the share of all tokens up to each."""
+    ends = np.array([0, 1 << _HASHES * _HASH_BITS + _RANDOM_BITS]), np.array([0.0, 1.0])
+    if shards == 1:
+        return ends
+    rarity = corpus.rarity
+
+    def place(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_places(batch, rarity)), batch["length"]], ["place", "length"])
+
+    share = min(1.0, min(_SAMPLED_PER_SHARD * shards, _MOST_SAMPLED) / corpus.documents)
+    chosen = F.pmod(F.xxhash64("id_hash", "length"), F.lit(1 << 30)) <= int(share * (1 << 30))
+    sample = tokens.where(chosen).mapInArrow(place, "place long, length long").toArrow().sort_by("place")
+    if not len(sample):
+        return ends
+    lengths = sample["length"].to_numpy()
+    return sample["place"].to_numpy(), (np.cumsum(lengths) - lengths / 2) / lengths.sum()
+
+
+def _pack(shard: pa.Table, corpus: TermCounts) -> pa.Table:
+    shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+    documents = _read_ids(shard)
+    order = np.array(arrange(documents, corpus))
     sizes = np.array([len(d) for d in documents], np.int64)
     begins = np.concatenate(([0], np.cumsum(sizes[order])))
     sequences = sequence_bounds(int(begins[-1]))

@@ -139,6 +139,21 @@ def test_neighbours_follow_their_seed():
     assert [i % 3 for i in order] == [0] * 4 + [1] * 4 + [2] * 4
 
 
+def test_related_documents_share_a_shard(spark, monkeypatch):
+    """Made-up documents on 60 topics, in far more text than a shard holds, and a large group of copies."""
+    rng = np.random.default_rng(5)
+    names = [["".join(rng.choice(list("abcdefghijklmnop"), 7)) for _ in range(30)] for _ in range(60)]
+    rows = [(i, " ".join(["the"] * 20 + list(rng.permutation(names[i % 60])[:28]))) for i in range(600)]
+    rows += [(i, "one text that very many others repeat " * 20) for i in range(600, 1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len({r.sequence_id >> 40 for r in packing.pack_documents(docs).collect()}) == 1
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 10_000, raising=False)
+    shards = {r.doc_id: r.sequence_id >> 40 for r in packing.pack_documents(docs).collect()}
+    together = [sum(shards[j] == shards[i] for j in range(i % 60, 600, 60)) for i in range(600)]
+    assert len(set(shards.values())) >= 10 and np.mean(together) > 5
+    assert max(np.bincount([shards[i] for i in range(600, 1200)])) < 300
+
+
 def greedy(word, pieces):
     n = 0
     while word:
