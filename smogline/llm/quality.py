@@ -5,7 +5,8 @@ so on). A rule rejects documents whose measure exceeds a cutoff. Cutoffs are
 chosen per stratum, such as a language, on labelled documents held out for it:
 a cutoff is only eligible if an exact binomial test shows that it rejects
 at most the allowed share of good documents, at a level corrected for all
-cutoffs tested. A stratum with too few labels to prove this gets no cutoff.
+rules and strata tested. Strata with too few labels to prove this share cutoffs
+that are proven on their pooled labels.
 """
 
 from __future__ import annotations
@@ -157,6 +158,11 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
     quality and toxic; a document is good if its quality is 1 and it isn't
     toxic. Of the eligible cutoffs of a rule, that wins which rejects most
     bad documents, each good one counting against ten; the laxest on a tie.
+
+    Strata whose good labels could not even prove a cutoff that spares them all are
+    judged by cutoffs for their labels together, or for all labels if those are
+    still too few; the bound then holds for the pool as a whole. Half of the
+    error level is for the pool.
     """
     good = (F.col("quality") > 0) & (F.coalesce("toxic", F.lit(0)) == 0)
     held_out = labels.where((_half("doc_id") == 1) & F.col("quality").isNotNull()).select("doc_id", good.alias("good"))
@@ -174,13 +180,32 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
             F.count_if(~F.col("good") & (F.col("measures")[F.col("r.rule")] > F.col("r.cutoff"))).alias("caught"),
         )
     )
-    level = F.lit(ERROR_LEVEL) / F.count(F.lit(1)).over(Window.partitionBy())
+    # A stricter cutoff loses no fewer good documents, so those that pass the test are the ones
+    # reached by testing from lax to strict until one fails, which needs no correction per cutoff.
+    level = ERROR_LEVEL / 2 / len(CUTOFFS)
+    strata = F.count(F.lit(1)).over(Window.partitionBy("rule", "cutoff"))
+    tried = tried.withColumn("level", level / strata)
+    tried = tried.withColumn("alone", _chance_of_at_most(F.lit(0), F.col("n_good"), allowed) <= F.col("level"))
+    counts = ("n_good", "lost", "caught")
+    pools = tried.groupBy("rule", "cutoff").agg(
+        F.struct(*(F.sum(F.when(~F.col("alone"), F.col(c)).otherwise(0)).alias(c) for c in counts)).alias("small"),
+        F.struct(*(F.sum(c).alias(c) for c in counts)).alias("all"),
+    )
+    enough = _chance_of_at_most(F.lit(0), F.col("small.n_good"), allowed) <= level
+    pooled = pools.select("rule", "cutoff", F.when(enough, F.col("small")).otherwise(F.col("all")).alias("pool")).select(
+        F.lit(None).cast("string").alias("judged_as"), "rule", "cutoff", "pool.*", F.lit(level).alias("level")
+    )
+    groups = tried.where("alone").select(F.col("stratum").alias("judged_as"), "rule", "cutoff", *counts, "level")
     gain = F.col("caught") - 10 * F.col("lost")
-    eligible = tried.withColumn("level", level).where(
+    eligible = groups.unionAll(pooled).where(
         (gain > 0) & (_chance_of_at_most(F.col("lost"), F.col("n_good"), allowed) <= F.col("level"))
     )
-    best = eligible.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    best = eligible.groupBy("judged_as", "rule").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
+    chosen = best.groupBy("judged_as").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    alone = tried.where("alone").select("stratum", F.col("stratum").alias("judged_as")).distinct()
+    judged_as = measured.select("stratum").distinct().join(alone, "stratum", "left")
+    same = judged_as["judged_as"].eqNullSafe(chosen["judged_as"])
+    return judged_as.join(F.broadcast(chosen), same).select("stratum", "cutoffs")
 
 
 def _chance_of_at_most(k: Column, n: Column, p: float) -> Column:

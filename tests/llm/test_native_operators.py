@@ -63,6 +63,21 @@ def test_cutoffs_reject_bad_and_toxic_but_keep_good(spark):
     assert kept == {0: 1200, 1: 1200, 2: 1200}
 
 
+def test_rare_languages_share_cutoffs(spark):
+    """Made-up languages with too few labels each, one of them without any, and one with many."""
+    rows = []
+    for i in range(5000):
+        lang = "many" if i < 3000 else f"few{i % 5}"
+        rows.append((i, lang, {"symbols": 3.0 if i % 7 == 0 else 0.0} | dict.fromkeys(["capitals", "repeated_words", "repeated_lines", "insults"], 0.0)))
+    measured = spark.createDataFrame(rows, "doc_id long, stratum string, measures map<string,double>")
+    labels = measured.where("stratum <> 'few4'").select("doc_id", (F.col("doc_id") % 7 != 0).cast("int").alias("quality"), F.lit(0).alias("toxic"))
+    languages = {"many", "few0", "few1", "few2", "few3", "few4"}
+    assert {r.stratum: r.cutoffs for r in quality.choose_cutoffs(measured, labels).collect()} == dict.fromkeys(languages, {"symbols": 2.0})
+    fewer = labels.where("doc_id < 3100")  # the pool is too small by itself
+    assert {r.stratum for r in quality.choose_cutoffs(measured, fewer).collect()} == languages
+    assert quality.choose_cutoffs(measured, labels.limit(50)).collect() == []
+
+
 def test_exact_binomial_tail(spark):
     cases = [(0, 300), (1, 300), (3, 500), (9, 1000), (20, 100_000)]
     df = spark.createDataFrame(cases, "k long, n long")
