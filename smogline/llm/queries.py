@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.llm import (
+    chat_format,
     decontamination,
     language_model,
     near_duplicates,
     packing,
+    periodic_runs,
     pseudonyms,
     quality,
     repeats,
+    vector_codes,
     warc,
     wordpieces,
 )
@@ -97,3 +104,80 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of words and word pieces of every document."""
     return wordpieces.count_pieces(_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of eight bytes for every embedding, what it loses, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.select(
+        *("vec_id", vector_codes.hex_code(F.col("entries")).alias("code"), "error", "label_error"),
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Conversations written as training text, then described from what can be read back."""
+    path = scratch_path(turns.sparkSession, "conversations")
+    chat_format.format_conversations(turns).write.parquet(path)
+    written = turns.sparkSession.read.parquet(path)
+    ordered = written.repartition("conv_id").sortWithinPartitions("conv_id", *chat_format.turn_order())
+    return chat_format.read_turns(ordered).mapInArrow(
+        _digest_conversations,
+        f"conv_id {written.schema['conv_id'].dataType.simpleString()}, n_turns long, turns_sha256 string, "
+        "loss_chars long, loss_sha256 string, formatted_chars long",
+    )
+
+
+_DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per conversation, whose turns follow each other and needn't fit into memory."""
+    open_ = None
+    kind = None
+
+    def closed() -> list:
+        conv_id, n, turns, chars, learned, written = open_
+        return [conv_id, n, turns.hexdigest(), chars, learned.hexdigest(), written]
+
+    def table(rows: list[list]) -> pa.RecordBatch:
+        columns = list(zip(*rows))
+        return pa.RecordBatch.from_arrays([pa.array(columns[0], kind), *map(pa.array, columns[1:])], _DIGESTS)
+
+    for batch in batches:
+        kind, done = batch["conv_id"].type, []
+        for conv_id, role, said, learned, text in zip(
+            *(batch[c].to_pylist() for c in ("conv_id", "role", "said", "learned", "text"))
+        ):
+            if open_ is None or open_[0] != conv_id:
+                if open_:
+                    done.append(closed())
+                open_ = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+            open_[1] += 1
+            open_[2].update(f"{role}\n{said}\n".encode())
+            open_[3] += len(learned)
+            open_[4].update(learned.encode())
+            open_[5] += len(text)
+        if done:
+            yield table(done)
+    if open_:
+        yield table([closed()])
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in every text, the longest, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("short")))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    described = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), lines.alias("lines"), "text", "n_words", "n_removed")
+    length, period = F.col("longest.length"), -F.col("longest.short")
+    return described.select(
+        *("doc_id", "n_runs", (-F.col("longest.back")).alias("start"), length.alias("length"), period.alias("period")),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+        *("n_words", "n_removed"),
+    )
