@@ -13,6 +13,8 @@ fraction, and a string field must really be a JSON string.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,17 +45,22 @@ def text_kind(text: Column) -> Column:
 
 
 _STRICT = {"allowSingleQuotes": "false"}
+# Follows a text to show that its value ended there. No text is expected to contain it.
+_END = "end of text 5d41b0a6"
+# A JSON string, and infinities in spellings that Spark reads but JSON data doesn't use.
+_STRING_LITERAL = r'"(?:[^"\\]|\\.)*+"'
+_OTHER_INFINITY = r"\+I|INF"
 
 
 def parse_json(text: Column) -> Column:
     """Parse JSON text into a VARIANT; null unless the text is exactly one JSON value.
 
-    Spark's reader stops after the first value. So the text is read as the
-    first of two elements of an array: anything after the value, such as a second
-    value or a stray bracket, breaks the array or changes its length.
+    Spark's reader stops after the first value, whatever follows. So the text
+    is read as the first of two elements of an array. Only if the text is one whole
+    value is the second element the end mark written after it.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), T.ArrayType(_VARIANT), _STRICT)
-    return _first_of_two(pair)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), T.ArrayType(_VARIANT), _STRICT)
+    return F.when(_usual_numbers(text), _before_end(pair, lambda last: last))
 
 
 def parse_json_array(text: Column) -> Column:
@@ -61,13 +68,25 @@ def parse_json_array(text: Column) -> Column:
 
     Each element is a value of its own, so the array may exceed the largest VARIANT.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), T.ArrayType(T.ArrayType(_VARIANT)), _STRICT)
-    return _first_of_two(pair)
+    lists = T.ArrayType(T.ArrayType(_VARIANT))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END}"]]')), lists, _STRICT)
+    return F.when(_usual_numbers(text), _before_end(pair, lambda last: F.get(last, F.lit(0))))
+
+
+def _before_end(pair: Column, mark: Callable[[Column], Column]) -> Column:
+    """The first element of an array of two whose second holds the end mark, else null; ``pair`` is computed once."""
+
+    def first(p: Column) -> Column:
+        ended = F.try_variant_get(mark(F.get(p, F.lit(1))), "$", "string") == _END
+        return F.when((F.size(p) == 2) & ended, F.get(p, F.lit(0)))
+
+    return F.element_at(F.transform(F.array(pair), first), 1)
 
 
-def _first_of_two(pair: Column) -> Column:
-    """The first element of an array of two, else null; ``pair`` is computed once."""
-    return F.element_at(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)))), 1)
+def _usual_numbers(text: Column) -> Column:
+    """Whether no infinity outside strings is written other than ``Infinity`` or ``-Infinity``."""
+    outside = F.regexp_replace(text, _STRING_LITERAL, "")
+    return ~(F.contains(text, F.lit("INF")) | F.contains(text, F.lit("+I"))) | ~outside.rlike(_OTHER_INFINITY)
 
 
 def field(value: Column, path: str) -> Column:

@@ -22,8 +22,9 @@ def _results(spark, texts, expression):
 
 
 def test_only_one_json_value_counts(spark):
-    good = ['{"a": [1, 2]}', " [1] ", '"x"', "12", "true", "NaN", '{"a": "]"}', "[]"]
+    good = ['{"a": [1, 2]}', " [1] ", '"x"', "12", "true", "NaN", "-Infinity", '{"a": "]"}', "[]", '["-INF", "\\"+Infinity"]', "[1e+5]"]
     bad = ["{'results': []}", "12 34", '{"a":1} {"b":2}', '{"a":1}]', "[1]]", "[1][2]", "1,2", "", " ", "{", "1],[0", None]
+    bad += ['{"results":[]},{"x":1}]}', "1,0]", "1,0]]", "[1,0],2]", '1],"x":[0', "1,", "-INF", "+Infinity", '["x", INF]', '["\\\\", +INF]']
     assert all(_results(spark, good, lambda t: parse_json(t).isNotNull()))
     assert not any(_results(spark, bad, lambda t: parse_json(t).isNotNull()))
     sizes = _results(spark, ["[]", "[1, [2], null]", "[1][2]", "[1],[2]", "1", "{}", None], lambda t: F.size(parse_json_array(t)))
@@ -33,7 +34,8 @@ def test_only_one_json_value_counts(spark):
 def test_glued_records_make_a_file_corrupt(spark):
     record = '{"location_id": 1, "sensor_id": 2, "measurement_value": 3.0, "utc_timestamp": "2024-01-01"}'
     contents = {"lines": f"{record}\n{record}", "array": f"[{record}, {record}]", "glued lines": record * 2,
-                "glued arrays": f"[{record}][{record}]", "single quotes": record.replace('"', "'")}
+                "glued arrays": f"[{record}][{record}]",
+                "lost start": f"{record},{record}]", "stray brackets": f"[{record}],[]],[1", "nested lost start": f"[{record}],[]]", "single quotes": record.replace('"', "'")}
     rows = [(k, dt.datetime(2024, 1, 1), v) for k, v in contents.items()]
     files = spark.createDataFrame(rows, "file_name string, landed_at timestamp, content string")
     read = {r.file_name: r["count"] for r in bronze_records(files).groupBy("file_name").count().collect()}
