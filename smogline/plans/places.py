@@ -1,4 +1,4 @@
-"""Queries that compare positions: mobile readings with fixed stations."""
+"""Queries that compare positions: mobile readings with fixed stations, and stations with each other."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.operators.nearest import with_nearest
+from smogline.operators.same_station import with_common_id
+from smogline.operators.serving import map_points
 from smogline.operators.stations import readings_of
+from smogline.operators.tiles import tile_summaries
 from smogline.plans._inputs import table
 
 
@@ -18,6 +21,27 @@ def nearest_fixed_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_nearest(readings, sites.where(~F.col("is_mobile")))
 
 
+def duplicate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station with the id that all its listings share."""
+    return with_common_id(table(spark, data_dir, "sites"))
+
+
+def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold's map points per tile, for every zoom level of the dashboard's map."""
+    return tile_summaries(map_points(table(spark, data_dir, "gold_readings")))
+
+
+MAP_TILES_SQL = """
+WITH points AS (
+  SELECT (longitude + 180) / 360 AS u, (1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2 AS v,
+         CASE WHEN isfinite(measurement_value) THEN measurement_value END AS value
+  FROM gold_readings WHERE abs(latitude) <= 85.05112878 AND abs(longitude) <= 180
+)
+SELECT CAST(z AS INT) AS zoom, CAST(least(greatest(floor(u * 2 ** z), 0), 2 ** z - 1) AS INT) AS x,
+       CAST(least(greatest(floor(v * 2 ** z), 0), 2 ** z - 1) AS INT) AS y, count(*) AS points, avg(value) AS mean_value
+FROM points, generate_series(0, 14) t(z) GROUP BY ALL
+"""
+
 NEAREST_FIXED_STATION_SQL = """
 WITH mobile AS (
   SELECT g.* FROM gold_readings g SEMI JOIN (SELECT location_id FROM sites WHERE is_mobile) USING (location_id)

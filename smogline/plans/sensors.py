@@ -1,19 +1,29 @@
-"""Queries over sensors' readings in time: settings in force, outages."""
+"""Queries over sensors' readings in time: settings in force, outages, hourly series, outliers and percentiles."""
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.functions.timeparse import instant_literal
-from smogline.operators.series import INSTANT, MICROS_PER_HOUR, with_next, with_setting
+from smogline.operators.percentiles import daily_summaries, described_values, percentiles, rank_errors
+from smogline.operators.resampling import hourly_means, outliers
+from smogline.operators.series import INSTANT, MICROS_PER_HOUR, sensor_readings, with_next, with_setting
 from smogline.plans._inputs import table
+from smogline.session import scratch_path
 
 #: Default instant up to which readings are looked at.
 AS_OF = "2024-03-25T00:00:00Z"
+#: Default range of days, both included.
+FIRST_DAY, LAST_DAY = "2024-01-01", "2024-03-24"
 #: A sensor is silent when it misses this many of its intervals.
 MISSED_INTERVALS = 3
 
+_LOG = logging.getLogger(__name__)
+
 
 def interval_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Gold reading with the reporting interval its sensor was set to on that day."""
@@ -49,6 +59,47 @@ def sensor_outages(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Da
     return outages(table(spark, data_dir, "gold_readings"), table(spark, data_dir, "reporting_intervals"), as_of)
 
 
+def hourly_series(
+    spark: SparkSession, data_dir: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
+) -> DataFrame:
+    """A regular hourly series of every sensor, with gaps of up to three hours bridged."""
+    return hourly_means(sensor_readings(table(spark, data_dir, "gold_readings")), first_day, last_day)
+
+
+def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far from what their sensor measured in the hours around them."""
+    return outliers(sensor_readings(table(spark, data_dir, "gold_readings")))
+
+
+@dataclass(frozen=True)
+class Percentiles:
+    """Percentiles of a range of days, and how far they are from exact ones (computed when read)."""
+
+    values: DataFrame
+    errors: DataFrame
+
+
+def summarised_percentiles(
+    spark: SparkSession, gold: DataFrame, sensors: DataFrame, path: str, first_day: str, last_day: str
+) -> Percentiles:
+    """Store a summary per day at ``path`` and answer the range from these alone."""
+    described = described_values(gold, sensors)
+    daily_summaries(described).write.parquet(path)
+    values = percentiles(spark.read.parquet(path), first_day, last_day)
+    return Percentiles(values, rank_errors(values, described, first_day, last_day))
+
+
+def value_percentiles(
+    spark: SparkSession, data_dir: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
+) -> DataFrame:
+    """Median and 95th percentile per pollutant; the largest error against exact ones is logged."""
+    gold, sensors = table(spark, data_dir, "gold_readings"), table(spark, data_dir, "site_sensors")
+    found = summarised_percentiles(spark, gold, sensors, scratch_path(spark, "day-summaries"), first_day, last_day)
+    worst = found.errors.agg(F.max(F.greatest("median_error", "p95_error"))).first()[0]
+    _LOG.info("Percentiles from %s to %s are off by %s of the values at most", first_day, last_day, worst)
+    return found.values
+
+
 INTERVAL_IN_FORCE_SQL = """
 SELECT location_id, sensor_id, utc_timestamp, measurement_value, s.setting_id, s.valid_from, s.interval_s
 FROM gold_readings g LEFT JOIN LATERAL (
@@ -79,3 +130,41 @@ SELECT sensor_id, started_at, ended_at, seconds AS interval_s,
 FROM ended
 WHERE epoch_us(coalesce(ended_at, TIMESTAMPTZ '2024-03-25 00:00:00+00')) - epoch_us(started_at) > 3000000::BIGINT * seconds
 """
+
+_READINGS = """readings AS (
+  SELECT sensor_id, utc_timestamp AS t, arg_min(measurement_value, (last_updated, measurement_value)) AS v
+  FROM gold_readings WHERE isfinite(measurement_value) GROUP BY ALL
+)"""
+
+HOURLY_SERIES_SQL = f"""
+WITH {_READINGS}, lines AS (
+  SELECT *, lead(t) OVER w AS t2, lead(v) OVER w AS v2 FROM readings WINDOW w AS (PARTITION BY sensor_id ORDER BY t)
+), hours AS (
+  SELECT sensor_id, h AS hour, h + INTERVAL 1 HOUR AS hour_end FROM (SELECT DISTINCT sensor_id FROM readings),
+       generate_series(TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-03-24 23:00:00+00', INTERVAL 1 HOUR) g(h)
+), counted AS (
+  SELECT sensor_id, date_trunc('hour', t) AS hour, count(*) AS n, avg(v) AS plain FROM readings GROUP BY ALL
+), parts AS (
+  SELECT sensor_id, h AS hour, epoch_us(greatest(t, h)) - epoch_us(t) AS a, epoch_us(least(t2, h + INTERVAL 1 HOUR)) - epoch_us(t) AS b,
+         v, (v2 - v) / (epoch_us(t2) - epoch_us(t)) AS slope
+  FROM lines, LATERAL (SELECT unnest(generate_series(date_trunc('hour', t), t2, INTERVAL 1 HOUR)) AS h)
+  WHERE t2 - t <= INTERVAL 3 HOUR
+), known AS (
+  SELECT sensor_id, hour, sum(b - a) AS us, sum((b - a) * (v + slope * (a + b) / 2)) AS area FROM parts WHERE b > a GROUP BY ALL
+)
+SELECT h.sensor_id, h.hour, coalesce(n, 0) AS readings, coalesce(us, 0) / 1e6::DOUBLE AS known_s, coalesce(area / us, plain) AS mean_value
+FROM hours h LEFT JOIN counted c ON c.sensor_id = h.sensor_id AND c.hour = h.hour LEFT JOIN known k ON k.sensor_id = h.sensor_id AND k.hour = h.hour
+"""
+
+OUTLIER_READINGS_SQL = f"""
+WITH {_READINGS}, near AS (
+  SELECT *, list(v) OVER (PARTITION BY sensor_id ORDER BY t RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 24 HOUR FOLLOWING) AS vs
+  FROM readings
+), middles AS (
+  SELECT *, list_aggregate(vs, 'median') AS m FROM near WHERE len(vs) >= 5
+), spreads AS (
+  SELECT *, list_aggregate(list_transform(vs, lambda x: abs(x - m)), 'median') AS spread FROM middles
+)
+SELECT sensor_id, t AS utc_timestamp, v AS measurement_value, m AS median_value, spread
+FROM spreads WHERE round(abs(v - m), 6) > round(6 * spread, 6)
+"""

@@ -5,12 +5,18 @@ import os
 import duckdb
 import pytest
 
-from smogline.plans import serving, stations, upkeep
+from smogline.plans import alarms, places, sensors, serving, stations, upkeep
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 
 TABLES = ["sites", "site_sensors", "api_responses", "landing_files", "gold_readings", "reporting_intervals"]
 
 CASES = {
+    "interval_in_force": (sensors.interval_in_force, sensors.INTERVAL_IN_FORCE_SQL),
+    "sensor_outages": (sensors.sensor_outages, sensors.SENSOR_OUTAGES_SQL),
+    "hourly_series": (sensors.hourly_series, sensors.HOURLY_SERIES_SQL),
+    "outlier_readings": (sensors.outlier_readings, sensors.OUTLIER_READINGS_SQL),
+    "dust_alarms": (alarms.dust_alarms, alarms.DUST_ALARMS_SQL),
+    "nearest_fixed_station": (places.nearest_fixed_station, places.NEAREST_FIXED_STATION_SQL),
     "station_daily_job": (upkeep.station_daily_job, upkeep.STATION_DAILY_JOB_SQL),
     "sensor_coverage": (upkeep.sensor_coverage, upkeep.SENSOR_COVERAGE_SQL),
     "radius_filter": (stations.radius_filter, stations.RADIUS_FILTER_SQL),
