@@ -10,13 +10,13 @@ replaces the dates from the copy. Nothing else may write to Gold until then.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.schema import GOLD_COLUMNS
 from smogline.session import configure, scratch_path
 from smogline.sources.gold import read_gold
+from smogline.sources.gold_dates import filed_under, saved_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _ORDER = ["ingest_date", "location_id", "sensor_id", "utc_timestamp"]
@@ -62,16 +62,6 @@ def _write(rows: DataFrame, sizes: DataFrame, path: str, target_bytes: int, mode
     )
 
 
-def _saved(spark: SparkSession, path: str) -> DataFrame | None:
-    """A one-file table, or None if it hasn't been written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def compact_gold(
     spark: SparkSession, gold_path: str, work_path: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
@@ -80,7 +70,7 @@ def compact_gold(
     ``work_path`` is a new folder for each compaction, or that of an interrupted one to finish it.
     """
     configure(spark)
-    before = _saved(spark, f"{work_path}/before")
+    before = saved_table(spark, f"{work_path}/before")
     if before is None:
         copy = scratch_path(spark, "compacted")
         found = date_files(spark, gold_path, target_bytes).withColumn("copy", F.lit(copy)).collect()
@@ -89,12 +79,12 @@ def compact_gold(
         )
         scattered = listed.where(~F.col("compact"))
         if not scattered.isEmpty():
-            _write(_rows_of(read_gold(spark, gold_path), scattered), scattered, copy, target_bytes, "errorifexists")
+            _write(filed_under(read_gold(spark, gold_path), [r[0] for r in scattered.select("ingest_date").collect()]), scattered, copy, target_bytes, "errorifexists")
         # One file, written last: if it exists, the copy is complete.
         listed.coalesce(1).write.parquet(f"{work_path}/before")
         before = spark.read.parquet(f"{work_path}/before")
     scattered = before.where(~F.col("compact"))
-    if _saved(spark, f"{work_path}/done") is None:
+    if saved_table(spark, f"{work_path}/done") is None:
         if not scattered.isEmpty():
             copy = scattered.first()["copy"]
             # Sorted rows take less room than the scattered files did, so sizes come from the copy.
@@ -104,10 +94,3 @@ def compact_gold(
     return before.join(after, before["ingest_date"].eqNullSafe(after["date"])).select(
         "ingest_date", F.col("n_files").alias("files_before"), "files_after"
     )
-
-
-def _rows_of(gold: DataFrame, dates: DataFrame) -> DataFrame:
-    """Gold rows filed under ``dates``; other dates' files are skipped."""
-    wanted = [row[0] for row in dates.select("ingest_date").collect()]
-    filed = F.col("ingest_date").isin([d for d in wanted if d is not None])
-    return gold.where(filed | F.col("ingest_date").isNull() if None in wanted else filed)

@@ -69,8 +69,8 @@ def merge_silver(
     ``set_aside``). Without it every unmatched row is inserted, as a plain
     ``MERGE ... WHEN NOT MATCHED THEN INSERT`` does: a key landed twice is
     inserted twice and null keys are inserted on every run. ``days`` (the
-    UTC dates of the source's readings, when known) limits the Gold read to
-    readings of those dates. With ``dedupe``, rows set
+    UTC dates of the source's readings) limits the Gold read to readings of those dates; it is
+    found from the source when its rows are kept anyway, to write ``set_aside_path``. With ``dedupe``, rows set
     aside for a null key part are also written to ``set_aside_path`` (a new
     folder) when one is given. ``archive`` holds further Gold rows, which are
     matched but never written.
@@ -84,6 +84,9 @@ def merge_silver(
         return result
     rows = silver.persist(StorageLevel.MEMORY_AND_DISK)  # read twice below, parsed once
     try:
+        if days is None:
+            found = rows.select(F.to_date("ingest_date")).distinct().collect()  # a small row per day
+            days = [row[0] for row in found if row[0]]
         result = _append_pinned(insertable(rows, gold, as_of, dedupe, days), gold_path)
         without_key(rows).write.mode(set_aside_mode).parquet(set_aside_path)
     finally:

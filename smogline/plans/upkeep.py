@@ -6,62 +6,110 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.functions.timeparse import instant_literal, utc_date
-from smogline.operators.landing import silver_rows
-from smogline.operators.merge import SILVER_KEY, first_per_key, landing_order, to_gold, with_key, without_key
+from smogline.operators.merge import (
+    SILVER_KEY,
+    first_per_key,
+    gold_rows_for_days,
+    landing_order,
+    to_gold,
+    with_key,
+    without_key,
+)
 from smogline.operators.serving import normalised_unit
 from smogline.plans._inputs import table
 from smogline.schema import GOLD_COLUMNS
-from smogline.session import scratch_path
-from smogline.sources.gold import read_gold, write_gold
+from smogline.session import configure, pin, scratch_path
+from smogline.sources.gold_dates import filed_under, replace_dates
 
 _GOLD_KEY = ["location_id", "sensor_id", "utc_timestamp"]
+_OTHERS = [c for c in GOLD_COLUMNS if c not in _GOLD_KEY]
 
 
 def _missing(value: Column) -> Column:
     return value.isNull() | F.isnan(value)
 
 
-def upserted(silver: DataFrame, gold: DataFrame, as_of) -> DataFrame:
-    """All of Gold after an upsert of ``silver``, one row per key.
+def upsert_changes(silver: DataFrame, gold: DataFrame, as_of) -> DataFrame:
+    """The Gold rows that an upsert of ``silver`` inserts or changes, one per key, and what they replace.
 
     Per key the latest landed value counts, missing values only if there is no
     other. It is inserted if Gold lacks the key and replaces a different value if
     it isn't missing; every other column of a Gold row stays. Of several Gold
-    rows with one key, the one loaded last stays. Rows of either side are
+    rows with one key, the one loaded last stays. Adds ``change`` (inserted, corrected or repeated)
+    and ``replaces``, the dates under which the key's rows were filed. Rows of either side are
     reduced in each task before they are shuffled by the full key.
     """
     latest = [_missing(F.col("measurement_value")), -F.unix_micros("landed_at"), *landing_order()[1:]]
     source = to_gold(first_per_key(with_key(silver), SILVER_KEY, latest), as_of)
     no_position = F.col("latitude").isNull() | F.col("longitude").isNull()
-    loaded_last = [
-        -F.unix_micros("last_updated"),
-        F.col("measurement_value").isNull(),
-        F.col("measurement_value"),
-        no_position,
-        F.col("latitude"),
-        F.col("longitude"),
-        F.col("ingest_date"),
-    ]
-    current = first_per_key(gold, _GOLD_KEY, loaded_last)
-    joined = current.alias("g").join(source.alias("s"), _GOLD_KEY, "full")
-    known = F.col("g.last_updated").isNotNull()
-    corrected = ~_missing(F.col("s.measurement_value")) & ~F.col("s.measurement_value").eqNullSafe(
-        F.col("g.measurement_value")
+    loaded_last = F.struct(
+        (-F.unix_micros("last_updated")).alias("newest"),
+        F.col("measurement_value").isNull().alias("no_value"),
+        "measurement_value",
+        no_position.alias("no_position"),
+        *("latitude", "longitude", "ingest_date", "last_updated"),
+    )
+    current = gold.groupBy(*_GOLD_KEY).agg(
+        F.min(loaded_last).alias("g"), F.collect_set("ingest_date").alias("replaces"), F.count(F.lit(1)).alias("rows")
     )
-    from_source = ~known | F.coalesce(corrected, F.lit(False))
-    columns = {c: F.when(known, F.col(f"g.{c}")).otherwise(F.col(f"s.{c}")) for c in GOLD_COLUMNS if c not in _GOLD_KEY}
+    joined = current.join(source.select(*_GOLD_KEY, F.struct(*_OTHERS).alias("s")), _GOLD_KEY, "full")
+    value = F.col("s.measurement_value")
+    corrected = F.coalesce(~_missing(value) & ~value.eqNullSafe(F.col("g.measurement_value")), F.lit(False))
+    change = F.when(F.col("g").isNull(), "inserted").when(corrected, "corrected").when(F.col("rows") > 1, "repeated")
+    columns = {c: F.when(F.col("g").isNull(), F.col(f"s.{c}")).otherwise(F.col(f"g.{c}")) for c in _OTHERS}
     for c in ("measurement_value", "last_updated"):
-        columns[c] = F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"g.{c}"))
-    return joined.select(*(columns[c].alias(c) if c in columns else F.col(c) for c in GOLD_COLUMNS))
+        columns[c] = F.when(F.col("g").isNull() | corrected, F.col(f"s.{c}")).otherwise(F.col(f"g.{c}"))
+    return joined.where(change.isNotNull()).select(
+        *(columns[c].alias(c) if c in columns else c for c in GOLD_COLUMNS),
+        change.alias("change"),
+        F.coalesce("replaces", F.array().cast("array<date>")).alias("replaces"),
+    )
+
+
+def upsert_gold(
+    spark: SparkSession, silver: DataFrame, gold_path: str, as_of, work_path: str, days: list | None = None
+) -> DataFrame:
+    """Upsert Silver rows into Gold, rewriting only the dates in which a row changes.
+
+    Returns the number of changes of each kind per date. Source rows with a null key part go to
+    ``null-keys`` in the new folder ``work_path``, which also lets an interrupted run be finished (see
+    :mod:`smogline.sources.gold_dates`). By default all of Gold is compared, which also
+    removes keys held twice. ``days``, the UTC dates of the source's readings, limits that to readings of these days.
+    """
+    configure(spark)
+
+    def changes(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
+        without_key(silver).write.mode("overwrite").parquet(f"{work_path}/null-keys")
+        compared = gold if days is None else gold_rows_for_days(gold, days)
+        changed = pin(upsert_changes(silver, compared, as_of))
+        dates = F.array_distinct(F.concat("replaces", F.array("ingest_date")))
+        report = changed.groupBy("ingest_date", "change").agg(
+            F.count(F.lit(1)).alias("readings"), F.array_distinct(F.flatten(F.collect_set(dates))).alias("dates")
+        )
+        concerned = [row[0] for row in report.select(F.explode("dates")).distinct().collect()]
+        kept = filed_under(gold, concerned).join(changed.select(*_GOLD_KEY), _GOLD_KEY, "left_anti")
+        return report, kept.select(*GOLD_COLUMNS).unionByName(changed.select(*GOLD_COLUMNS))
+
+    return replace_dates(spark, gold_path, work_path, changes).drop("dates")
+
+
+def repair_dates(spark: SparkSession, gold_path: str, work_path: str) -> DataFrame:
+    """Move Gold rows that aren't filed under the UTC date of their reading.
+
+    Returns the number of rows moved per old and new date. Only these dates are rewritten.
+    ``work_path`` is a new folder, or that of an interrupted run to finish it.
+    """
+    configure(spark)
+    right = F.coalesce(utc_date(F.col("utc_timestamp")), F.col("ingest_date"))
 
+    def changes(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
+        misfiled = gold.where(~right.eqNullSafe(F.col("ingest_date")))
+        moved = misfiled.groupBy(F.col("ingest_date").alias("old_date"), right.alias("new_date")).agg(F.count(F.lit(1)).alias("readings"))
+        report = pin(moved.withColumn("dates", F.array("old_date", "new_date")))
+        concerned = [row[0] for row in report.select(F.explode("dates")).distinct().collect()]
+        return report, filed_under(gold, concerned).withColumn("ingest_date", right)
 
-def gold_upsert_job(spark: SparkSession, data_dir: str, as_of: str = "2024-04-01T00:00:00Z") -> DataFrame:
-    """Gold with new readings inserted and corrected values replaced, written as a new version and read back."""
-    silver = silver_rows(table(spark, data_dir, "landing_files"))
-    root = scratch_path(spark, "upsert")
-    without_key(silver).write.parquet(f"{root}/null-keys")
-    write_gold(upserted(silver, table(spark, data_dir, "gold_readings"), as_of), f"{root}/gold")
-    return read_gold(spark, f"{root}/gold")
+    return replace_dates(spark, gold_path, work_path, changes).drop("dates")
 
 
 def daily_pollution(gold: DataFrame, sensors: DataFrame) -> DataFrame:
