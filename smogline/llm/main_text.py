@@ -10,6 +10,7 @@ markup says which parts are main text, and decoded by Viterbi's algorithm.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -26,10 +27,13 @@ LABEL = "data-main"
 # Tags that don't end a block of text, tags without content, and tags whose content is never text.
 _INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup "
-    "time tt u var wbr br".split()
+    "time tt u var wbr br noscript object math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext "
+    "munder munderover".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = frozenset("script style template noscript head title svg math select textarea button iframe object".split())
+_HIDDEN = frozenset("script style template head title svg select textarea button iframe".split())
+# Tags that can stand in a page's head. Any other one ends it, as its end tag may be left out.
+_IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 # Start tags that end an open element of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_PARAGRAPH = frozenset(
@@ -63,9 +67,10 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", frozenset(), False, False)]
+        self.count = Counter()  # open elements by tag
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.linked = self.links = 0
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -80,23 +85,25 @@ class _Blocks(HTMLParser):
 
     def _leave(self, tags: Iterable[str], within: frozenset[str] = frozenset()) -> None:
         """Close the innermost open element with one of ``tags``, if no element of ``within`` is in between."""
+        if not any(self.count[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
+                self.count.subtract(e.tag for e in self.open[i:])
                 del self.open[i:]
-                self.links = sum(e.tag == "a" for e in self.open)
                 return
             if self.open[i].tag in within:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.count["head"] and tag not in _IN_HEAD and tag != "head":
+            self._leave(("head",))
         if tag not in _INLINE:
             self.end_block()
             if tag in _ENDS_PARAGRAPH:
                 self._leave(("p",), _SCOPES)
             elif tag in _CLOSES:
                 self._leave(_CLOSES[tag], _SCOPES)
-            elif tag == "body":
-                self._leave(("head",))
         elif tag == "br":
             self.parts.append(" ")
         if tag in _VOID:
@@ -109,7 +116,7 @@ class _Blocks(HTMLParser):
             names = names | {tag, *(f".{x}" for x in parts), *(f".{x[:4]}*" for x in parts if len(x) > 4)}
         main = given[LABEL] == "yes" if LABEL in given else above.main
         self.open.append(_Element(tag, names, above.hidden or tag in _HIDDEN, main))
-        self.links += tag == "a"
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -121,9 +128,11 @@ class _Blocks(HTMLParser):
             self._leave((tag,), frozenset() if tag not in _INLINE else _ENDS_PARAGRAPH)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not data.isspace():
+            self._leave(("head",))
         if not self.open[-1].hidden:
             self.parts.append(data)
-            self.linked += len(data) if self.links else 0
+            self.linked += len(data) if self.count["a"] else 0
 
 
 def read_blocks(html: str) -> list[Block]:

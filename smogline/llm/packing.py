@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from smogline.llm.words import as_one_array, mix
 from smogline.session import scratch_path
@@ -45,6 +47,10 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 _PIECES = (
     "doc_id {}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
+#: Has an id of its own wherever a text spells it out.
+_END_OF_TEXT = "<|endoftext|>"
+#: Longer runs of white space are too much for the usual encoder.
+_LONG_BLANK = re.compile(r"\s{100000}")
 _ENCODERS: dict[str, tiktoken.Encoding] = {}
 
 
@@ -52,10 +58,17 @@ def _encoder(path: str) -> tiktoken.Encoding:
     if path not in _ENCODERS:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        _ENCODERS[path] = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        _ENCODERS[path] = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
     return _ENCODERS[path]
 
 
+def _encode(text: str, ranks: str) -> list[int]:
+    if len(text) >= 100_000 and _LONG_BLANK.search(text):
+        # Slower, but with the same ids; its vocabulary lies beside the ranks.
+        return Tokenizer.from_file(ranks.removesuffix(".tiktoken") + ".json").encode(text, add_special_tokens=False).ids
+    return _encoder(ranks).encode(text, allowed_special="all")
+
+
 @dataclass
 class TermCounts:
     """How many documents and tokens a corpus has, and how many documents hold each term."""
@@ -108,13 +121,19 @@ class LexicalIndex:
     def nearest_unused(self, document: int) -> int | None:
         """The unused document with the best score for the rarest terms that ``document`` shares with others."""
         terms = self.terms[self.bounds[document] : self.bounds[document + 1]]
-        shared = terms[self.lists[terms.astype(np.int64) + 1] - self.lists[terms] > 1]
+        # The token that ends every document says nothing about any.
+        shared = terms[(self.lists[terms.astype(np.int64) + 1] - self.lists[terms] > 1) & (terms != END_ID)]
         query = shared[np.argsort(-self.rarity[shared], kind="stable")[:QUERY_TERMS]]
         if not len(query):
             return None
         parts = [slice(self.lists[t], self.lists[int(t) + 1]) for t in query]
         owners = np.concatenate([self.owners[p] for p in parts])
         weights = np.concatenate([self.weights[p] for p in parts])
+        if 8 * len(owners) < len(self.unused):  # few candidates: their number counts, not that of all documents
+            candidates, owners = np.unique(owners, return_inverse=True)
+            scores = np.bincount(owners, weights) * self.unused[candidates]
+            best = int(scores.argmax())
+            return int(candidates[best]) if scores[best] > 0 else None
         scores = np.bincount(owners, weights, len(self.unused)) * self.unused
         best = int(scores.argmax())
         return best if scores[best] > 0 else None
@@ -123,8 +142,15 @@ class LexicalIndex:
 def arrange(documents: list[np.ndarray], corpus: TermCounts | None = None) -> list[int]:
     """An order of the documents in which each is followed by its best unused neighbour.
 
-    ``corpus`` tells how rare terms are, by default among ``documents`` alone.
+    ``corpus`` tells how rare terms are, by default among ``documents`` alone. Equal
+    documents follow each other; no search is needed for them.
     """
+    copies: dict[bytes, list[int]] = {}
+    for i, ids in enumerate(documents):
+        copies.setdefault(ids.tobytes(), []).append(i)
+    groups = list(copies.values())
+    if len(groups) < len(documents):
+        return [i for group in arrange([documents[g[0]] for g in groups], corpus or count_terms(documents)) for i in groups[group]]
     index, order, seed = LexicalIndex(documents, corpus or count_terms(documents)), [], 0
     current = None
     while len(order) < len(documents):
@@ -184,7 +210,7 @@ def _tokenise(batches, ranks: str):
     for batch in batches:
         lengths, packed = [], []
         for text in as_one_array(batch["text"]):
-            ids = encoder.encode_ordinary(text.as_py())
+            ids = _encode(text.as_py(), ranks)
             ids.append(END_ID)
             lengths.append(len(ids))
             packed.append(np.array(ids, kind).tobytes())

@@ -1,11 +1,12 @@
 """Replacing personal data by keyed pseudonyms of the same format.
 
-Card, phone and social security numbers, IPv4 addresses, dates, e-mail names
-and long hexadecimal secrets are recognised, validated, and permuted among the
+Card, phone, bank account and social security numbers, IP addresses, dates, e-mail
+names and long hexadecimal secrets are recognised, validated, and permuted among the
 values of their own format by a Feistel network: two halves in turn are shifted
 by amounts drawn from a keyed hash of the other half. Equal values get equal
 pseudonyms in all documents, different values different ones, and only the
-key's owner can undo it.
+key's owner can undo it. Blanks, dashes and the like between digits don't count, so a number has
+one pseudonym however it is written.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ _ROUNDS = 10
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # What may be personal data. Each kind begins and ends at a border of its own characters.
 _KINDS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)",
-    "date": r"(?<![\w/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\w/-])",
+    "ipv6": r"(?<![\w:])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(?:[0-9a-fA-F]{1,4}:){2,6}(?::[0-9a-fA-F]{1,4}){1,5})(?![\w:])",
+    "date": r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-]|\.\d)",
     "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "card": r"(?<!\w)(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4})(?!\w)",
+    "phone": r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "foreign phone": r"(?<![\w+])\+\d(?:[ .()/-]{0,2}\d){7,14}(?!\w)",
+    "account": r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d[A-Z0-9]{3}){1,6}(?: \d{1,3})?)(?!\w)",
+    "card": r"(?<!\w)(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}(?<space>[ -])\d{6}\k<space>\d{5})(?!\w)",
 }
+# Only texts with one of these can hold any of them.
+_HINT = r"\d\d|@|\d\.\d|:[0-9a-fA-F]{0,4}:"
 _ANY = "|".join(f"(?:{pattern})" for pattern in _KINDS.values())
 
 
@@ -103,16 +109,64 @@ def _check_sum(digits: Column) -> Column:
     )
 
 
+def _compact(value: Column) -> Column:
+    """The digits and letters of a value."""
+    return F.regexp_replace(value, "[^0-9A-Za-z]", "")
+
+
+def _written_as(value: Column, changed: Column) -> Column:
+    """The digits and letters ``changed`` in the places of those of ``value``, with its gaps."""
+
+    def fill(new: Column) -> Column:
+        def at(character: Column, i: Column) -> Column:
+            place = F.length(_compact(F.substr(value, F.lit(1), i + 1)))
+            return F.when(character.rlike("[0-9A-Za-z]"), F.substr(new, place, F.lit(1))).otherwise(character)
+
+        return F.array_join(F.transform(F.split(value, ""), at), "")
+
+    return F.element_at(F.transform(F.array(changed), fill), 1)
+
+
 def _card(value: Column, key: str) -> Column:
     """A valid card number's pseudonym, also valid; null for other numbers."""
-    body = permute_characters(F.substr(value, F.lit(1), F.length(value) - 1), key, "card")
+    number = _compact(value)
+    body = permute_characters(F.substr(number, F.lit(1), F.length(number) - 1), key, "card")
 
     def closed(body: Column) -> Column:
-        digits = F.regexp_replace(F.concat(body, F.lit("0")), "[ -]", "")
-        return F.concat(body, F.pmod(-_check_sum(digits), F.lit(10)).cast("string"))
+        return F.concat(body, F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
+
+    changed = F.element_at(F.transform(F.array(body), closed), 1)
+    return F.when(_check_sum(number) % 10 == 0, _written_as(value, changed))
+
+
+def _remainder(account: Column) -> Column:
+    """An account number modulo 97, letters counting as 10 to 35."""
+    return F.aggregate(
+        F.split(account, ""),
+        F.lit(0),
+        lambda rest, c: F.when(c.between("0", "9"), rest * 10 + c.cast("int")).otherwise(rest * 100 + F.ascii(c) - 55) % 97,
+    )
+
+
+def _account(value: Column, key: str) -> Column:
+    """An international bank account number of the same country, with right check digits; null for other texts."""
+    number = _compact(value)
+    country, own = F.substring(number, 1, 2), F.substr(number, F.lit(5), F.length(number))
+
+    def closed(body: Column) -> Column:
+        check = 98 - _remainder(F.concat(body, country, F.lit("00")))
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), body)
+
+    changed = F.element_at(F.transform(F.array(permute_characters(own, key, "account")), closed), 1)
+    return F.when(_remainder(F.concat(own, F.substring(number, 1, 4))) == 1, _written_as(value, changed))
+
 
-    valid = _check_sum(F.regexp_replace(value, "[ -]", "")) % 10 == 0
-    return F.when(valid, F.element_at(F.transform(F.array(body), closed), 1))
+def _phone(value: Column, key: str) -> Column:
+    """Changes the last ten digits of a North American number, which may lack the country code, and all but two of others."""
+    number = _compact(value)
+    kept = F.when(_is(value, "phone"), F.length(number) - 10).otherwise(2)
+    body = permute_characters(F.substr(number, kept + 1, F.length(number)), key, "phone")
+    return _written_as(value, F.concat(F.substr(number, F.lit(1), kept), body))
 
 
 def _octets(value: Column, key: str) -> Column:
@@ -158,21 +212,21 @@ def _date(value: Column, key: str) -> Column:
         return F.when(day.between(0, 146_096), F.element_at(back, 1))
 
     slashes = F.coalesce(moved("dd/MM/yyyy"), moved("MM/dd/yyyy"))
-    return F.when(value.contains("/"), slashes).otherwise(moved("yyyy-MM-dd"))
+    return F.when(value.contains("/"), slashes).when(value.contains("."), moved("dd.MM.yyyy")).otherwise(moved("yyyy-MM-dd"))
 
 
 def _pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a recognised value; the value itself if it doesn't pass validation."""
     name = F.substring_index(value, "@", 1)
-    prefix = F.regexp_extract(value, r"^(\+\d{1,3}[ .-]?)?", 0)
-    number = F.substr(value, F.length(prefix) + 1, F.length(value))
     changed = (
         F.when(value.contains("@"), F.concat(permute_characters(name, key, "email"), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(_is(value, "secret"), permute_characters(value, key, "secret", letters=6))
         .when(_is(value, "ip"), _octets(value, key))
         .when(_is(value, "date"), _date(value, key))
         .when(_is(value, "ssn"), _social_security(value, key))
-        .when(_is(value, "phone"), F.concat(prefix, permute_characters(number, key, "phone")))
+        .when(_is(value, "phone") | _is(value, "foreign phone"), _phone(value, key))
+        .when(_is(value, "ipv6"), permute_characters(F.lower(value), key, "ipv6", letters=6))
+        .when(_is(value, "account"), _account(value, key))
         .otherwise(_card(value, key))
     )
     return F.coalesce(changed, value)
@@ -190,4 +244,4 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     replaced = F.zip_with(
         between, F.transform(found, lambda x: _pseudonym(x, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
     )
-    return docs.withColumn("text", F.when(text.rlike(r"\d\d|@"), F.array_join(replaced, "")).otherwise(text))
+    return docs.withColumn("text", F.when(text.rlike(_HINT), F.array_join(replaced, "")).otherwise(text))

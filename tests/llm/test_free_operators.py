@@ -1,5 +1,6 @@
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -109,6 +110,34 @@ def test_other_archives(spark, tmp_path):
     assert {(r.record_type, r.payload_bytes, r.payload) for r in rows} == {("resource", 5, b"ab\r\nc")}
 
 
+def test_blocks_of_pages_that_leave_tags_out():
+    texts = lambda html: [b.text for b in main_text.read_blocks(html)]
+    assert texts("<head><title>T</title><meta charset=x><p>a") == texts("<head><title>T</title>a") == ["a"]
+    assert texts("<head><noscript><style>x</style></noscript></head><body>a<p>b") == ["a", "b"]
+    assert texts("<p>if <math><mi>x</mi><mo>=</mo><mn>2</mn></math> <noscript>n</noscript><object>o</object>") == ["if x=2 no"]
+    deep = main_text.read_blocks("<div>" * 50_000 + "<a>x</a>" + "</div></p>" * 50_000 + "y")
+    assert [(b.text, b.linked) for b in deep] == [("x", 1.0), ("y", 0.0)]
+
+
+def test_packing_any_text(spark):
+    """Made-up texts that byte-pair encoders trip over."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b<|endoftext|>", "x" + " " * 1_000_000 + "y", "\n" * 800_000] + [""] * 3
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    for i, text in enumerate(texts):
+        own = sorted((r.start, r.ids) for r in rows if r.doc_id == i)
+        assert b"".join(ids for _, ids in own) == np.array(tokenizer.encode(text, add_special_tokens=False).ids + [1], "<u4").tobytes()
+
+
+def test_many_short_documents_take_little_time():
+    documents = [np.array([packing.END_ID], np.uint16)] * 40_000 + [np.array([i % 9_000 + 5, packing.END_ID], np.uint16) for i in range(30_000)]
+    start = time.process_time()
+    assert sorted(packing.arrange(documents)) == list(range(70_000))
+    assert time.process_time() - start < 10
+
+
 def test_packing_holds_every_token_once(spark, odd_docs, odd_texts, no_docs):
     from tokenizers import Tokenizer
 

@@ -174,6 +174,36 @@ def test_pseudonyms_keep_format_and_links(spark):
             assert found[1].endswith("@mail7.example.com")
 
 
+def test_one_pseudonym_however_written(spark):
+    """All values are made up for the test."""
+    same = [
+        ["4539578763621486", "4539 5787 6362 1486", "4539-5787-6362-1486"],
+        ["378282246310005", "3782 822463 10005"],
+        ["+1 (499) 555-6503", "499-555-6503", "(499) 555-6503", "+1.499.555.6503"],
+        ["+49 30 12345678", "+493012345678", "+49 (30) 1234-5678"],
+        ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"],
+        ["GB29NWBK60161331926819", "GB29 NWBK 6016 1331 9268 19"],
+    ]
+    others = ["8.8.8.8", "13.02.2021", "2001:db8:85a3::8a2e:370:7334", "fe80:0:0:0:a:b:c:d"]
+    clean = ["GB29 NWBK 6016 1331 9268 18", "at 12:30:45", "A::B", "32.13.2021", "version 1.2.3", "+12"]
+    long_host = "me@" + ".".join(["part"] * 100_000)
+    texts = [f"See {v}." for v in [*sum(same, []), *others, *clean]] + ["8.8.8.8", long_host]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = [r.text for r in pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    changed = dict(zip(sum(same, []) + others, (t[4:-1] for t in out)))
+    for spellings in same:
+        plain = [re.sub(r"\W", "", changed[v])[-10:] for v in spellings]
+        assert len(set(plain)) == 1 and plain[0] != re.sub(r"\W", "", spellings[0])[-10:], spellings
+        assert [re.sub(r"\w", "x", changed[v]) for v in spellings] == [re.sub(r"\w", "x", v) for v in spellings]
+    assert luhn(changed["378282246310005"])
+    account = changed["GB29NWBK60161331926819"]
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1 and account[:2] == "GB"
+    assert all(changed[v] != v for v in others)
+    datetime.datetime.strptime(changed["13.02.2021"], "%d.%m.%Y")
+    assert out[len(changed) : -2] == texts[len(changed) : -2]
+    assert out[-2] == changed["8.8.8.8"] and out[-1].endswith("@" + long_host[3:]) and out[-1] != long_host
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(7 * 11).select(
         permute_number(F.floor(F.col("id") / 11), F.col("id") % 11, 7, 11, "k", "test").alias("p")
