@@ -1,12 +1,12 @@
 """Quality rules whose cutoffs come with a bound on wrongly rejected documents.
 
 Every document gets a few measures (share of symbols, of repeated words, and
-so on). A rule rejects documents whose measure exceeds a cutoff. Cutoffs are
-chosen per stratum, such as a language, on labelled documents held out for it:
-a cutoff is only eligible if an exact binomial test shows that it rejects
-at most the allowed share of good documents, at a level corrected for all
-rules and strata tested. Strata with too few labels to prove this share cutoffs
-that are proven on their pooled labels.
+so on). A rule rejects documents whose measure exceeds a cutoff. Cutoffs are chosen per stratum, such as a
+language. Half of its labelled documents say in which order to tighten the rules, the least harmful step first. The
+other half then tests the rules together, step by step: an exact binomial test must show that
+they reject at most the allowed share of good documents. As steps are tested in a fixed order up to the first that
+fails, only the number of strata needs a correction. Strata with too few labels to prove anything share
+the cutoffs that all labels prove together.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_FALSE_REJECTION, ERROR_LEVEL = 0.05, 0.05
 #: Labelled documents read to learn insulting words; half of the labels at most.
 INSULT_SAMPLE = 20_000
-MAX_INSULTS = 50
+#: Min-hashes of their words that near copies have in common.
+_KIN_HASHES = 6
 
 #: Cutoffs tried for each measure.
 CUTOFFS = {
@@ -41,13 +42,15 @@ CUTOFFS = {
 }
 
 
-def measure(docs: DataFrame, stratum: str | None = None, insults: list[str] = ()) -> DataFrame:
+def measure(docs: DataFrame, stratum: str | None = None, insults: dict[str, list[str]] | None = None) -> DataFrame:
     """The measures of every document's whole text.
 
     Returns the input row as the struct ``doc``, and n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words, base_failed, stratum and
-    measures (a map from rule to value). A null text has no words.
+    measures (a map from rule to value). A null text has no words. ``insults``
+    lists the insulting words of each stratum.
     """
+    group = F.coalesce(F.col(f"doc.{stratum}").cast("string"), F.lit("")) if stratum else F.lit("")
     text = F.coalesce(F.col("doc.text"), F.lit(""))
     split = docs.select(F.struct("*").alias("doc")).select("doc", split_words(text).alias("words"))
     words = F.col("words")
@@ -74,7 +77,9 @@ def measure(docs: DataFrame, stratum: str | None = None, insults: list[str] = ()
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _covered(F.col("starts"), 3).alias("n_repeat_words"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
-        (F.regexp_count(F.lower(text), F.lit(_any_of(insults))) if insults else F.lit(0)).alias("n_insults"),
+        F.coalesce(
+            *(F.when(group == g, F.regexp_count(F.lower(text), F.lit(_any_of(own)))) for g, own in (insults or {}).items()), F.lit(0)
+        ).alias("n_insults"),
     )
     per_word = F.greatest("n_words", F.lit(1))
     values = {
@@ -91,7 +96,7 @@ def measure(docs: DataFrame, stratum: str | None = None, insults: list[str] = ()
         "doc",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         failed.alias("base_failed"),
-        (F.coalesce(F.col(f"doc.{stratum}").cast("string"), F.lit("")) if stratum else F.lit("")).alias("stratum"),
+        group.alias("stratum"),
         F.create_map(*(x for name in CUTOFFS for x in (F.lit(name), values[name]))).alias("measures"),
     )
 
@@ -123,32 +128,36 @@ def _covered(starts: Column, length: int) -> Column:
 
 
 def _half(doc_id: str) -> Column:
-    """0 for labels that may teach insulting words, 1 for those held out to choose cutoffs."""
+    """0 for labels that teach insulting words and the order of steps, 1 for those held out to test these."""
     return F.pmod(F.xxhash64(doc_id), F.lit(2))
 
 
-def learn_insults(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """Words that toxic documents use far more often than others.
+def learn_insults(docs: DataFrame, labels: DataFrame, stratum: str | None = None) -> dict[str, list[str]]:
+    """For each stratum the words that its toxic documents use far more often than its others.
 
-    Reads at most ``INSULT_SAMPLE`` labelled documents and returns at most
-    ``MAX_INSULTS`` words. Near copies count once.
+    Reads at most ``INSULT_SAMPLE`` labelled documents. Near copies count once: documents with
+    the same min-hashes of their words.
     """
     teaching = labels.where((_half("doc_id") == 0) & F.col("toxic").isNotNull())
     sample = bounded_sample(teaching, "doc_id", INSULT_SAMPLE).select("doc_id", (F.col("toxic") > 0).alias("toxic"))
+    group = F.coalesce(F.col(stratum).cast("string"), F.lit("")) if stratum else F.lit("")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-    read = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", words.alias("words"))
-    kin = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
-    single = read.groupBy("toxic", kin.alias("kin")).agg(F.min_by("words", "doc_id").alias("words"))
-    marked = single.select("toxic", F.explode(F.array_append("words", F.lit(""))).alias("word"))
-    counts = marked.groupBy("word").agg(
+    read = docs.select("doc_id", "text", group.alias("stratum")).join(F.broadcast(sample), "doc_id")
+    read = read.select("doc_id", "stratum", "toxic", words.alias("words"))
+    kin = F.array(*(F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(w, F.lit(i)))) for i in range(_KIN_HASHES)))
+    single = read.groupBy("stratum", "toxic", kin.alias("kin")).agg(F.min_by("words", "doc_id").alias("words"))
+    marked = single.select("stratum", "toxic", F.explode(F.array_append("words", F.lit(""))).alias("word"))
+    counts = marked.groupBy("stratum", "word").agg(
         F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     )
-    texts = counts.where("word = ''").first()  # the empty word stands once in every document
-    if texts is None or not texts["toxic"] or not texts["clean"]:
-        return []
-    toxic, clean = F.col("toxic") / texts["toxic"], F.col("clean") / texts["clean"]
-    telling = counts.where((F.col("toxic") >= 5) & (toxic >= 0.05) & (clean * 20 <= toxic) & (F.col("word") != ""))
-    return [row["word"] for row in telling.orderBy(F.desc("toxic"), "word").limit(MAX_INSULTS).collect()]
+    # The empty word stands once in every document.
+    texts = counts.where("word = ''").select("stratum", F.col("toxic").alias("all_toxic"), F.col("clean").alias("all_clean"))
+    shares = counts.where("word <> ''").join(F.broadcast(texts), "stratum")
+    toxic, clean = F.try_divide("toxic", "all_toxic"), F.try_divide("clean", "all_clean")
+    found: dict[str, list[str]] = {}
+    for row in shares.where((F.col("toxic") >= 5) & (toxic >= 0.05) & (clean * 20 <= toxic)).select("stratum", "word").collect():
+        found.setdefault(row["stratum"], []).append(row["word"])
+    return found
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
@@ -156,53 +165,43 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``measured`` has doc_id, stratum and measures. ``labels`` has doc_id,
     quality and toxic; a document is good if its quality is 1 and it isn't
-    toxic. Of the eligible cutoffs of a rule, that wins which rejects most
-    bad documents, each good one counting against ten; the laxest on a tie.
-
-    Strata whose good labels could not even prove a cutoff that spares them all are
-    judged by cutoffs for their labels together, or for all labels if those are
-    still too few; the bound then holds for the pool as a whole. Half of the
-    error level is for the pool.
+    toxic. Of the steps that pass their test, that wins up to which the rules reject most
+    bad documents, each good one counting against ten; the first on a tie.
     """
     good = (F.col("quality") > 0) & (F.coalesce("toxic", F.lit(0)) == 0)
-    held_out = labels.where((_half("doc_id") == 1) & F.col("quality").isNotNull()).select("doc_id", good.alias("good"))
-    allowed = MAX_FALSE_REJECTION / len(CUTOFFS)
+    known = labels.where(F.col("quality").isNotNull()).select("doc_id", good.alias("good"), (_half("doc_id") == 0).alias("teaches"))
+    # Every label counts for its stratum and, under null, for all of them together.
+    groups = F.explode(F.array(F.col("stratum"), F.lit(None)))
+    labelled = measured.join(known, "doc_id").select(groups.alias("judged_as"), "good", "teaches", "measures")
+
     rules = F.array(
         *(F.struct(F.lit(rule).alias("rule"), F.lit(float(c)).alias("cutoff")) for rule in CUTOFFS for c in CUTOFFS[rule])
     )
-    tried = (
-        measured.join(held_out, "doc_id")
-        .select("stratum", "good", "measures", F.explode(rules).alias("r"))
-        .groupBy("stratum", "r.rule", "r.cutoff")
-        .agg(
-            F.count_if("good").alias("n_good"),
-            F.count_if(F.col("good") & (F.col("measures")[F.col("r.rule")] > F.col("r.cutoff"))).alias("lost"),
-            F.count_if(~F.col("good") & (F.col("measures")[F.col("r.rule")] > F.col("r.cutoff"))).alias("caught"),
-        )
-    )
-    # A stricter cutoff loses no fewer good documents, so those that pass the test are the ones
-    # reached by testing from lax to strict until one fails, which needs no correction per cutoff.
-    level = ERROR_LEVEL / 2 / len(CUTOFFS)
-    strata = F.count(F.lit(1)).over(Window.partitionBy("rule", "cutoff"))
-    tried = tried.withColumn("level", level / strata)
-    tried = tried.withColumn("alone", _chance_of_at_most(F.lit(0), F.col("n_good"), allowed) <= F.col("level"))
-    counts = ("n_good", "lost", "caught")
-    pools = tried.groupBy("rule", "cutoff").agg(
-        F.struct(*(F.sum(F.when(~F.col("alone"), F.col(c)).otherwise(0)).alias(c) for c in counts)).alias("small"),
-        F.struct(*(F.sum(c).alias(c) for c in counts)).alias("all"),
-    )
-    enough = _chance_of_at_most(F.lit(0), F.col("small.n_good"), allowed) <= level
-    pooled = pools.select("rule", "cutoff", F.when(enough, F.col("small")).otherwise(F.col("all")).alias("pool")).select(
-        F.lit(None).cast("string").alias("judged_as"), "rule", "cutoff", "pool.*", F.lit(level).alias("level")
-    )
-    groups = tried.where("alone").select(F.col("stratum").alias("judged_as"), "rule", "cutoff", *counts, "level")
+    exceeded = F.filter(rules, lambda r: F.col("measures")[r["rule"]] > r["cutoff"])
+    tried = labelled.where("teaches").select("judged_as", "good", F.explode(exceeded).alias("r"))
+    tried = tried.groupBy("judged_as", "r.rule", "r.cutoff").agg(F.count_if("good").alias("lost"), F.count_if(~F.col("good")).alias("caught"))
+    step = F.struct("lost", (-F.col("caught")).alias("missed"), (-F.col("cutoff")).alias("strictness"), "rule", "cutoff")
+    steps = tried.where("caught > 10 * lost").groupBy("judged_as").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    steps = steps.withColumnRenamed("judged_as", "_group")
+
+    first = F.array_min(F.transform("steps", lambda s, i: F.when(F.col("measures")[s["rule"]] > s["cutoff"], i)))
+    tested = labelled.where("NOT teaches").join(F.broadcast(steps), F.col("judged_as").eqNullSafe(F.col("_group")), "left")
+    rejected = tested.groupBy("judged_as", first.alias("step")).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    of_group = Window.partitionBy("judged_as")
+    so_far = of_group.orderBy(F.col("step").asc_nulls_last())
+    sums = rejected.withColumns({"lost": F.sum("good").over(so_far), "caught": F.sum("bad").over(so_far), "n_good": F.sum("good").over(of_group)})
+    level = ERROR_LEVEL / max(1, labelled.select("judged_as").distinct().count())
+    enough = _chance_of_at_most(F.lit(0), F.col("n_good"), MAX_FALSE_REJECTION) <= level
+    passed = F.col("step").isNotNull() & (_chance_of_at_most(F.col("lost"), F.col("n_good"), MAX_FALSE_REJECTION) <= level)
     gain = F.col("caught") - 10 * F.col("lost")
-    eligible = groups.unionAll(pooled).where(
-        (gain > 0) & (_chance_of_at_most(F.col("lost"), F.col("n_good"), allowed) <= F.col("level"))
+    best = sums.groupBy("judged_as").agg(
+        F.bool_or(enough).alias("enough"), F.max_by(F.when(passed & (gain > 0), F.col("step")), F.when(passed & (gain > 0), F.struct(gain, -F.col("step")))).alias("last")
     )
-    best = eligible.groupBy("judged_as", "rule").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
-    chosen = best.groupBy("judged_as").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    alone = tried.where("alone").select("stratum", F.col("stratum").alias("judged_as")).distinct()
+    taken = best.join(steps, F.col("judged_as").eqNullSafe(F.col("_group"))).where("last IS NOT NULL")
+    taken = taken.select("judged_as", F.explode(F.slice("steps", F.lit(1), F.col("last") + 1)).alias("s"))
+    strictest = taken.groupBy("judged_as", "s.rule").agg(F.min("s.cutoff").alias("cutoff"))
+    chosen = strictest.groupBy("judged_as").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    alone = best.where("enough AND judged_as IS NOT NULL").select(F.col("judged_as").alias("stratum"), "judged_as")
     judged_as = measured.select("stratum").distinct().join(alone, "stratum", "left")
     same = judged_as["judged_as"].eqNullSafe(chosen["judged_as"])
     return judged_as.join(F.broadcast(chosen), same).select("stratum", "cutoffs")
@@ -234,7 +233,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(exceeds, F.lit(False)))
 
 
-def _measured_once(docs: DataFrame, stratum: str | None, insults: list[str]) -> DataFrame:
+def _measured_once(docs: DataFrame, stratum: str | None, insults: dict[str, list[str]]) -> DataFrame:
     """The measures without the texts, written to the shared scratch folder."""
     path = scratch_path(docs.sparkSession, "quality")
     measure(docs, stratum, insults).select(F.col("doc.doc_id").alias("doc_id"), "*").drop("doc").write.parquet(path)
@@ -249,13 +248,17 @@ def quality_report(docs: DataFrame, labels: DataFrame, stratum: str | None = Non
     base_failed, kept, stratum and measures. Repeated rows each get a row;
     without usable labels only the base rules apply.
     """
-    measured = _measured_once(docs, stratum, learn_insults(docs, labels))
+    measured = _measured_once(docs, stratum, learn_insults(docs, labels, stratum))
     return judge(measured, choose_cutoffs(measured, labels))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str | None = None) -> DataFrame:
-    """The documents that :func:`quality_report` keeps, with all their columns."""
-    insults = learn_insults(docs, labels)
-    cutoffs = choose_cutoffs(_measured_once(docs, stratum, insults), labels)
+    """The documents that :func:`quality_report` keeps, with all their columns.
+
+    Cutoffs need the measures of labelled documents only, so the others are measured once.
+    """
+    insults = learn_insults(docs, labels, stratum)
+    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    cutoffs = choose_cutoffs(_measured_once(labelled, stratum, insults), labels)
     judged = judge(measure(docs, stratum, insults), cutoffs).select("doc", "kept")
     return keep_where(judged, F.col("kept")).select("doc.*")
