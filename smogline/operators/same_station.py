@@ -6,12 +6,11 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogline.functions.geo import EARTH_RADIUS_M, haversine_m
 from smogline.operators.components import lowest_linked
-from smogline.operators.nearest import located
+from smogline.operators.nearest import located, pairs_within
 
 #: Listings of a station lie at most this far apart.
 SAME_PLACE_M = 1_000.0
@@ -28,13 +27,6 @@ def _plain_names(names: pd.Series) -> pd.Series:
     return names.map(plain_name, na_action="ignore")
 
 
-def _cubes(latitude: Column, longitude: Column) -> list[Column]:
-    """The cube of :data:`SAME_PLACE_M` in which a point of the globe lies. Unlike degrees, its size is the same everywhere."""
-    up, round_ = F.radians(latitude), F.radians(longitude)
-    axes = [F.cos(up) * F.cos(round_), F.cos(up) * F.sin(round_), F.sin(up)]
-    return [F.floor(axis * (EARTH_RADIUS_M / SAME_PLACE_M)) for axis in axes]
-
-
 def with_common_id(sites: DataFrame) -> DataFrame:
     """Every station with the lowest id among its listings and their number.
 
@@ -49,14 +41,7 @@ def with_common_id(sites: DataFrame) -> DataFrame:
     named = named.where((F.col("name") != "") & located(F.col("latitude"), F.col("longitude")))
     points = named.groupBy("name", "latitude", "longitude").agg(F.min("location_id").alias("a"))
     same_point = named.join(points, ["name", "latitude", "longitude"]).select("a", F.col("location_id").alias("b"))
-    x, y, z = _cubes(F.col("latitude"), F.col("longitude"))
-    steps = F.array(*(F.lit(i) for i in (-1, 0, 1)))
-    cubed = points.withColumns({"x": x, "y": y, "z": z})
-    around = cubed.select(F.col("a").alias("b"), "name", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "x", "y", "z")
-    for axis in ("x", "y", "z"):
-        around = around.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-    pairs = cubed.join(around, ["name", "x", "y", "z"]).where("a < b")
-    close = pairs.where(haversine_m(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= SAME_PLACE_M)
+    close = pairs_within(points, points.withColumnRenamed("a", "b"), ["name"], SAME_PLACE_M).where("a < b")
     groups = lowest_linked(same_point.where("a <> b").unionAll(close.select("a", "b")))
     common = F.coalesce("lowest", "location_id").alias("common_id")
     found = sites.select("location_id").join(groups, F.col("location_id") == F.col("id"), "left").select("location_id", common)
