@@ -4,12 +4,15 @@ A chosen-path join: each run samples a shingle from every document with shared
 randomness, so that similar documents mostly sample the same one and meet in
 a bucket. Buckets that are still large are split again by further samples,
 up to ``DEPTH`` times. All pairs within a final bucket are compared by their
-exact Jaccard similarity. Several independent runs raise the recall: a pair at the
-threshold that splits at every level is still found with 98 % probability.
+exact Jaccard similarity. Independent runs are repeated until every pair is
+found with the probability ``TARGET_RECALL``, even one that is just similar
+enough and whose buckets are split at every level.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +25,12 @@ from smogline.session import scratch_path
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RUNS, DEPTH = 6, 3
+#: Least probability with which a pair of similar documents is found.
+TARGET_RECALL = 0.999
+#: Samples that a pair must share, at most, to meet in a run.
+DEPTH = 3
+#: Two documents share a sample with a probability equal to their similarity.
+RUNS = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - MIN_SIMILARITY**DEPTH))
 #: Documents in a bucket from which on it is split by another sample, and
 #: from which on a bucket that stays large is compared in tiles by several tasks.
 SPLIT_ABOVE, TILE = 200, 500
