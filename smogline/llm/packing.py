@@ -16,10 +16,13 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +44,8 @@ _TERMS = 1 << 16
 _HASHES, _HASH_BITS, _RANDOM_BITS = 3, 12, 16
 #: The usual BM25 settings, and the number of a document's terms that make its query.
 _K1, _B, QUERY_TERMS = 1.2, 0.75, 12
+#: Bytes of text that are encoded together.
+_ENCODED_BYTES = 16_000_000
 #: Splits text before byte pairs are merged, as the vocabulary was built.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,7 +55,8 @@ _PIECES = (
 #: Has an id of its own wherever a text spells it out.
 _END_OF_TEXT = "<|endoftext|>"
 #: Longer runs of white space are too much for the usual encoder.
-_LONG_BLANK = re.compile(r"\s{100000}")
+_LONG_TEXT = 100_000
+_LONG_BLANK = re.compile(rf"\s{{{_LONG_TEXT}}}")
 _ENCODERS: dict[str, tiktoken.Encoding] = {}
 
 
@@ -62,13 +68,83 @@ def _encoder(path: str) -> tiktoken.Encoding:
     return _ENCODERS[path]
 
 
-def _encode(text: str, ranks: str) -> list[int]:
-    if len(text) >= 100_000 and _LONG_BLANK.search(text):
+def _encode_part(text: str, ranks: str) -> list[int]:
+    if len(text) >= _LONG_TEXT and _LONG_BLANK.search(text):
         # Slower, but with the same ids; its vocabulary lies beside the ranks.
         return Tokenizer.from_file(ranks.removesuffix(".tiktoken") + ".json").encode(text, add_special_tokens=False).ids
     return _encoder(ranks).encode(text, allowed_special="all")
 
 
+def _encode(texts: pa.Array, ranks: str) -> Iterator[np.ndarray]:
+    """The token ids of each text, for some megabytes of texts at a time.
+
+    No token goes on from a word into the white space behind it. So texts are cut there, and parts that occur often are encoded once.
+    """
+    texts = texts.cast(pa.large_binary())
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    ends, first = np.cumsum(sizes), 0
+    while first < len(texts):
+        after = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[first] + _ENCODED_BYTES, side="right")))
+        yield from _encode_together(b"".join(texts[first:after].to_pylist()), sizes[first:after], ranks)
+        first = after
+
+
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Where ASCII or a letter of two bytes ends that is no white space; other letters are left out."""
+    word = (data > 0x20) & (data < 0x7F)
+    word[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return word
+
+
+def _encode_together(joined: bytes, sizes: np.ndarray, ranks: str) -> Iterator[np.ndarray]:
+    data, bounds = np.frombuffer(joined, np.uint8), np.concatenate(([0], np.cumsum(sizes)))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = _ends_word(data)[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    begins[bounds] = True
+    cuts = np.flatnonzero(begins)
+    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(joined)])
+    distinct = parts.dictionary_encode()
+    known, lengths = _encode_parts(distinct.dictionary, ranks)
+    which = distinct.indices.to_numpy()
+    ends = np.concatenate(([0], np.cumsum(lengths[which])))
+    ids = known[np.repeat((np.cumsum(lengths) - lengths)[which] - ends[:-1], lengths[which]) + np.arange(ends[-1])]
+    limits = ends[np.searchsorted(cuts, bounds)]
+    for a, b in zip(limits[:-1], limits[1:]):
+        yield ids[a:b]
+
+
+def _encode_parts(parts: pa.Array, ranks: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all parts, and how many each has.
+
+    Parts from a blank to the end of a word are encoded as one text, as no token reaches over two of them.
+    """
+    if not len(parts):
+        return np.empty(0, np.uint32), np.empty(0, np.int64)
+    bounds = np.frombuffer(parts.buffers()[1], np.int64)[: len(parts) + 1]
+    data = np.frombuffer(parts.buffers()[2], np.uint8)[: bounds[-1]]
+    first = data[bounds[:-1]]
+    whole = ((first == 0x20) | (first == 0x0A)) & _ends_word(data)[bounds[1:] - 1] & (np.diff(bounds) < _LONG_TEXT)
+    order = np.concatenate((np.flatnonzero(whole), np.flatnonzero(~whole)))
+    text = b"".join(parts.filter(pa.array(whole)).to_pylist()).decode()
+    ids = _encoder(ranks).encode_to_numpy(text, allowed_special="all")
+    ends = np.cumsum(_token_bytes(ranks)[ids])
+    counts = np.diff(np.searchsorted(ends, np.cumsum(np.diff(bounds)[whole]), side="right"), prepend=0)
+    others = [_encode_part(part.decode(), ranks) for part in parts.filter(pa.array(~whole)).to_pylist()]
+    lengths = np.zeros(len(parts), np.int64)
+    lengths[order] = np.concatenate((counts, np.array([len(x) for x in others], np.int64)))
+    ids = np.concatenate([ids, *(np.array(x, np.uint32) for x in others)])
+    # Back into the order of the parts.
+    begins = np.zeros(len(parts), np.int64)
+    begins[order] = np.cumsum(lengths[order]) - lengths[order]
+    return ids[np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(len(ids))], lengths
+
+
+@cache
+def _token_bytes(ranks: str) -> np.ndarray:
+    encoder = _encoder(ranks)
+    return np.array([len(encoder.decode_single_token_bytes(i)) for i in range(encoder.n_vocab)])
+
+
 @dataclass
 class TermCounts:
     """How many documents and tokens a corpus has, and how many documents hold each term."""
@@ -209,11 +285,9 @@ def _tokenise(batches, ranks: str):
     kind = "<u2" if encoder.n_vocab <= 1 << 16 else "<u4"
     for batch in batches:
         lengths, packed = [], []
-        for text in as_one_array(batch["text"]):
-            ids = _encode(text.as_py(), ranks)
-            ids.append(END_ID)
-            lengths.append(len(ids))
-            packed.append(np.array(ids, kind).tobytes())
+        for ids in _encode(as_one_array(batch["text"]), ranks):
+            lengths.append(len(ids) + 1)
+            packed.append(np.append(ids, END_ID).astype(kind).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["id_hash"], pa.array(lengths, pa.int64()), pa.array(packed, pa.binary())],
             ["doc_id", "id_hash", "length", "ids"],

@@ -3,6 +3,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from smogline.llm import main_text, near_duplicates, packing, warc, wordpieces
@@ -168,6 +169,31 @@ def test_neighbours_follow_their_seed():
     assert [i % 3 for i in order] == [0] * 4 + [1] * 4 + [2] * 4
 
 
+def test_frequent_words_are_encoded_once(monkeypatch):
+    """Made-up texts with many kinds of white space, encoded as they would be one by one."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    odd = ["a  b", "é\u00a0 ü\n 's  ", "", " ", "\n", "a <|endoftext|> b<|endoftext|>  c", "1\t 3\r\n4", "\u65e5\u672c \u3000 x", "\x1c a\x85 b"]
+    texts, encoded = odd + ["the same words again and again " * 20_000], []
+    one_by_one = [packing._encoder(ranks).encode(t, allowed_special="all") for t in texts]
+    encoder = packing._encoder(ranks)
+
+    class Counting:
+        def __getattr__(self, name):
+            return getattr(encoder, name)
+
+        def encode(self, text, **options):
+            encoded.append(len(text))
+            return encoder.encode(text, **options)
+
+        def encode_to_numpy(self, text, **options):
+            encoded.append(len(text))
+            return encoder.encode_to_numpy(text, **options)
+
+    monkeypatch.setitem(packing._ENCODERS, ranks, Counting())
+    assert [ids.tolist() for ids in packing._encode(pa.array(texts), ranks)] == one_by_one
+    assert sum(encoded) < 1_000
+
+
 def test_related_documents_share_a_shard(spark, monkeypatch):
     """Made-up documents on 60 topics, in far more text than a shard holds, and a large group of copies."""
     rng = np.random.default_rng(5)
