@@ -4,7 +4,7 @@ Documents are dealt into shards of about equal size by min-hashes of their
 terms, in which rare terms weigh more, so that related documents mostly share a
 shard; a group larger than a shard is split. Each shard has an inverted
 index of its documents with BM25 weights, for which terms are counted in the
-whole corpus. A seed document starts a sequence; while there is room, the index
+whole corpus, and all terms that two documents share count. A seed document starts a sequence; while there is room, the index
 returns the unused neighbour that scores best for the document placed last, and
 a document that exceeds the room goes on in the next sequence. So all sequences
 are full but for the shard's last tokens, which are cut into sequences whose
@@ -36,14 +36,20 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Tokens in a shard, about 12 MB of text, which bounds the index and the memory of its task.
 SHARD_TOKENS = 5_000_000
+#: Documents in a shard when they are short. All of a shard's documents are compared with each other.
+_SHARD_DOCUMENTS = 7_000
 #: Documents sampled to cut the corpus into shards: for each shard, and at most.
 _SAMPLED_PER_SHARD, _MOST_SAMPLED = 500, 200_000
 #: Token ids are told apart by their lowest 16 bits when documents are compared.
 _TERMS = 1 << 16
 #: Min-hashes that place a document, the bits kept of each, and random bits that split large groups.
 _HASHES, _HASH_BITS, _RANDOM_BITS = 3, 12, 16
-#: The usual BM25 settings, and the number of a document's terms that make its query.
-_K1, _B, QUERY_TERMS = 1.2, 0.75, 12
+#: The usual BM25 settings.
+_K1, _B = 1.2, 0.75
+#: Terms that at least one in so many documents holds have a weight for every document, the others a list.
+_COMMON = 16
+#: Documents that are compared with all others together, and scores kept for later.
+_TOGETHER, _SCORES_KEPT = 128, 20_000_000
 #: Bytes of text that are encoded together.
 _ENCODED_BYTES = 16_000_000
 #: Splits text before byte pairs are merged, as the vocabulary was built.
@@ -192,27 +198,64 @@ class LexicalIndex:
         order = np.argsort(self.terms, kind="stable")
         self.owners, self.weights = owner[order], weight[order]
         self.lists = np.concatenate(([0], np.cumsum(found_in)))
-        self.unused = np.ones(n, bool)
+        self.unused = np.ones(n, np.float32)
+        common = np.flatnonzero(_COMMON * found_in >= max(n, 2 * _COMMON))
+        common = common[common != END_ID]
+        self.row = np.full(_TERMS, -1)
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), n), np.float32)
+        for row, term in enumerate(common):
+            held = slice(self.lists[term], self.lists[term + 1])
+            self.table[row, self.owners[held]] = self.weights[held]
+
+        # Scores compared ahead, of documents that are likely next, and which unused documents have none yet.
+        shared = (found_in[self.terms] > 1) & (self.terms != END_ID)
+        self.linked = np.bincount(owner, shared, n) > 0
+        self.ahead, self.missing = {}, self.linked.astype(np.float32)
+        self.last = np.zeros(n, np.float32)
+
+    def scores(self, documents: np.ndarray) -> np.ndarray:
+        """The score of every document for all terms that each of ``documents`` shares with others."""
+        n = len(self.unused)
+        wanted, sums = np.zeros((len(documents), len(self.table)), np.float32), []
+        for query, document in zip(wanted, documents):
+            terms = self.terms[self.bounds[document] : self.bounds[document + 1]].astype(np.int64)
+            rows = self.row[terms]
+            query[rows[rows >= 0]] = 1
+            # The token that ends every document says nothing about any.
+            rare = terms[(rows < 0) & (self.lists[terms + 1] - self.lists[terms] > 1) & (terms != END_ID)]
+            parts = [slice(a, b) for a, b in zip(self.lists[rare].tolist(), self.lists[rare + 1].tolist())]
+            sums.append(np.bincount(np.concatenate([self.owners[p] for p in parts]), np.concatenate([self.weights[p] for p in parts]), n) if parts else 0)
+        scores = wanted @ self.table
+        for row, more in zip(scores, sums):
+            row += more
+        return scores
 
     def nearest_unused(self, document: int) -> int | None:
-        """The unused document with the best score for the rarest terms that ``document`` shares with others."""
-        terms = self.terms[self.bounds[document] : self.bounds[document + 1]]
-        # The token that ends every document says nothing about any.
-        shared = terms[(self.lists[terms.astype(np.int64) + 1] - self.lists[terms] > 1) & (terms != END_ID)]
-        query = shared[np.argsort(-self.rarity[shared], kind="stable")[:QUERY_TERMS]]
-        if not len(query):
+        """The unused document with the best score for all terms that ``document`` shares with others."""
+        if not self.linked[document]:
             return None
-        parts = [slice(self.lists[t], self.lists[int(t) + 1]) for t in query]
-        owners = np.concatenate([self.owners[p] for p in parts])
-        weights = np.concatenate([self.weights[p] for p in parts])
-        if 8 * len(owners) < len(self.unused):  # few candidates: their number counts, not that of all documents
-            candidates, owners = np.unique(owners, return_inverse=True)
-            scores = np.bincount(owners, weights) * self.unused[candidates]
-            best = int(scores.argmax())
-            return int(candidates[best]) if scores[best] > 0 else None
-        scores = np.bincount(owners, weights, len(self.unused)) * self.unused
-        best = int(scores.argmax())
-        return best if scores[best] > 0 else None
+        if document not in self.ahead:
+            self._compare_ahead(document)
+        self.last = self.ahead.pop(document) * self.unused
+        nearest = int(self.last.argmax())
+        return nearest if self.last[nearest] > 0 else None
+
+    def _compare_ahead(self, document: int) -> None:
+        """Compare ``document`` with all, and with it those that are nearest to the last one, as many together cost less."""
+        if (len(self.ahead) + _TOGETHER) * len(self.unused) > _SCORES_KEPT:
+            self.ahead.clear()
+            self.missing = self.unused * self.linked
+        self.missing[document] = 0
+        likely = self.missing * (1 + self.last)
+        if len(likely) > _TOGETHER:
+            nearest = np.argpartition(-likely, _TOGETHER)[:_TOGETHER]
+        else:
+            nearest = np.arange(len(likely))
+        block = np.append(nearest[likely[nearest] > 0], document)
+        self.missing[block] = 0
+        for i, scores in zip(block.tolist(), self.scores(block)):
+            self.ahead[i] = scores.copy()
 
 
 def arrange(documents: list[np.ndarray], corpus: TermCounts | None = None) -> list[int]:
@@ -236,7 +279,7 @@ def arrange(documents: list[np.ndarray], corpus: TermCounts | None = None) -> li
             while not index.unused[seed]:
                 seed += 1
             current = seed
-        index.unused[current] = False
+        index.unused[current] = 0
         order.append(current)
     return order
 
@@ -266,7 +309,8 @@ def pack_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     ).write.parquet(path)
     tokens = spark.read.parquet(path)
     corpus = _count_corpus(tokens)
-    shards = max(1, -(-corpus.tokens // SHARD_TOKENS))
+    size = F.greatest("length", F.lit(SHARD_TOKENS // _SHARD_DOCUMENTS))
+    shards = max(1, -(-(tokens.agg(F.sum(size)).first()[0] or 0) // SHARD_TOKENS))
     places, shares = _sample_places(tokens, corpus, shards)
 
     def deal(batches):
@@ -354,7 +398,7 @@ def _sample_places(tokens: DataFrame, corpus: TermCounts, shards: int) -> tuple[
     sample = tokens.where(chosen).mapInArrow(place, "place long, length long").toArrow().sort_by("place")
     if not len(sample):
         return ends
-    lengths = sample["length"].to_numpy()
+    lengths = np.maximum(sample["length"].to_numpy(), SHARD_TOKENS // _SHARD_DOCUMENTS)
     return sample["place"].to_numpy(), (np.cumsum(lengths) - lengths / 2) / lengths.sum()
 
 

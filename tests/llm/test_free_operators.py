@@ -169,6 +169,33 @@ def test_neighbours_follow_their_seed():
     assert [i % 3 for i in order] == [0] * 4 + [1] * 4 + [2] * 4
 
 
+def test_nearest_document_by_all_shared_terms():
+    """Two documents share the twelve rarest terms of the first, a third shares very many others with it."""
+    first = np.arange(2, 300)
+    few, many = np.append(np.arange(2, 14), np.arange(1000, 1286)), np.append(np.arange(14, 300), np.arange(2000, 2012))
+    others = [np.append(np.arange(14, 100), np.arange(3000 + 300 * i, 3200 + 300 * i)) for i in range(5)]
+    assert packing.arrange([d.astype(np.uint16) for d in [first, few, *others, many]])[:2] == [0, 7]
+
+
+def test_order_matches_brute_force(monkeypatch):
+    rng = np.random.default_rng(2)
+    documents = [np.append(rng.zipf(1.3, rng.integers(1, 200)) % 3000 + 2, packing.END_ID).astype(np.uint16) for _ in range(400)]
+    corpus = packing.count_terms(documents)
+    average = corpus.tokens / corpus.documents
+    weights = np.zeros((400, 3002))
+    for row, ids in zip(weights, documents):
+        terms, n = np.unique(ids, return_counts=True)
+        row[terms] = corpus.rarity[terms] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(ids) / average))
+    weights[:, packing.END_ID] = 0
+    scores = (weights > 0).astype(float) @ weights.T
+    monkeypatch.setattr(packing, "_SCORES_KEPT", 100_000)
+    order, unused = packing.arrange(documents), np.ones(400, bool)
+    for document, following in zip(order, order[1:]):
+        unused[document] = False
+        best = (scores[document] * unused).max()
+        assert best == 0 or scores[document, following] > best * 0.99999
+
+
 def test_frequent_words_are_encoded_once(monkeypatch):
     """Made-up texts with many kinds of white space, encoded as they would be one by one."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
