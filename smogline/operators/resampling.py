@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ WINDOW_HOURS, MIN_NEIGHBOURS, MAX_SPREADS = 24, 5, 6
 #: Days of a sensor that are searched for outliers together.
 _BLOCK_DAYS = 5
 _DECIMALS = 6
+#: Hours of sensors that one task adds up, which bounds its memory.
+_HOURS_PER_TASK = 1_000_000
 
 
 def hourly_means(readings: DataFrame, first_day: str, last_day: str) -> DataFrame:
@@ -27,6 +30,7 @@ def hourly_means(readings: DataFrame, first_day: str, last_day: str) -> DataFram
     ``readings`` holds sensor_id, utc_timestamp and measurement_value, one row per sensor and instant. Between two of a sensor's readings
     at most three hours apart its value runs in a straight line. Each hour adds up its own part of
     such lines, so nothing but small sums is shuffled. Without any, the mean is that of the hour's readings.
+    The number of tasks grows with that of sensors and hours.
     """
     start = F.unix_micros(instant_literal(f"{first_day}T00:00:00Z"))
     end = F.unix_micros(instant_literal(f"{last_day}T00:00:00Z")) + 24 * MICROS_PER_HOUR
@@ -54,8 +58,13 @@ def hourly_means(readings: DataFrame, first_day: str, last_day: str) -> DataFram
     known = part(pieces, known=right - left, area=(right - left) * height)
 
     hours = F.explode(F.sequence(F.floor(start / hour), F.floor(end / hour) - 1)).alias("hour")
-    grid = part(readings.select("sensor_id").distinct().select("sensor_id", hours))
-    sums = counted.unionAll(known).unionAll(grid).groupBy("sensor_id", "hour").agg(*(F.sum(c).alias(c) for c in none))
+    sensors = readings.select("sensor_id").distinct()
+    days = (date.fromisoformat(last_day) - date.fromisoformat(first_day)).days + 1
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, -(-sensors.count() * 24 * days // _HOURS_PER_TASK))
+    # A given number of partitions is kept, where few small rows would be put into one task before they become many.
+    grid = part(sensors.repartition(tasks, "sensor_id").select("sensor_id", hours))
+    parts = counted.unionAll(known).unionAll(grid).repartition(tasks, "sensor_id", "hour")
+    sums = parts.groupBy("sensor_id", "hour").agg(*(F.sum(c).alias(c) for c in none))
     mean = F.when(F.col("known") > 0, F.col("area") / F.col("known")).otherwise(F.try_divide("total", "readings"))
     return sums.where(F.col("hour").between(F.floor(start / hour), F.floor(end / hour) - 1)).select(
         "sensor_id",

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smogline.operators.landing import silver_rows
+from smogline.operators import resampling
 from smogline.operators.nearest import with_nearest
 from smogline.operators.same_station import with_common_id
 from smogline.operators.series import with_setting
@@ -215,3 +216,13 @@ def test_alarms_are_revised_by_late_readings(spark):
     assert len(expected) > 40
     update_alarms(spark, spark.createDataFrame([], GOLD_SCHEMA), 9, listed, state)
     assert plain(read_alarms(spark, state, as_of.isoformat())) == expected
+
+
+def test_hours_of_many_sensors_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(resampling, "_HOURS_PER_TASK", 500, raising=False)
+    readings = spark.range(200).select(
+        F.col("id").alias("sensor_id"), F.lit("2024-01-01 00:30:00").cast("timestamp").alias("utc_timestamp"), F.lit(1.0).alias("measurement_value")
+    )
+    hours = resampling.hourly_means(readings, "2024-01-01", "2024-01-02")
+    in_task = [r["count"] for r in hours.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 200 * 48 and max(in_task) < 1_500
